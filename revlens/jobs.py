@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import basics, reports
+from revlens.plans import analytics, basics, quality, reports
 from revlens.tables import load
 
 
@@ -136,3 +136,84 @@ def top_n(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_of_date(spark: SparkSession, folder: str) -> DataFrame:
     return basics.year_of_date(load(spark, folder).users)
+
+
+# ------------------------------------------------------------------ quality
+def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_reviews(load(spark, folder).review)
+
+
+def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity(load(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_keys(load(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(load(spark, folder))
+
+
+def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_dates(load(spark, folder))
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_report(load(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+def stored_vs_actual_review_count(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.stored_vs_actual_review_count(t.business, t.review)
+
+
+def review_counts_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.review_counts_by_city(t.business, t.review)
+
+
+def city_normalized_review_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.city_normalized_review_totals(load(spark, folder).business)
+
+
+def top_reviewers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.top_reviewers_per_city(t.business, t.review)
+
+
+def business_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.business_scorecard(t.business, t.review, t.tip, t.photos)
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.user_activity_summary(t.users, t.review, t.tip)
+
+
+def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_review_volume(load(spark, folder).review)
+
+
+def category_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_rankings(load(spark, folder).business)
+
+
+def photo_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.photo_label_counts(t.business, t.photos)
+
+
+def tips_by_signup_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.tips_by_signup_cohort(t.users, t.tip)
+
+
+def top_businesses_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_businesses_by_state(load(spark, folder).business)
+
+
+def rolling_business_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_business_rating(load(spark, folder).review)

@@ -42,7 +42,9 @@ def current_reviews(review: DataFrame) -> DataFrame:
     """The current version of each review.
 
     Latest ``ingested_at`` wins; ties go to the highest ``useful`` and then the
-    greatest ``text`` (NULLs lowest). Identical redeliveries collapse.
+    greatest ``text`` (NULLs lowest). Identical redeliveries collapse. Copies
+    that still tie are told apart by their other columns in table order with
+    NULL lowest, so the most complete copy is kept.
     """
     return pick_version(review, "review_id", REVIEW_VERSION_ORDER, latest=True)
 

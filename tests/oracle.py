@@ -59,5 +59,7 @@ def assert_same(df, folder: str, sql: str):
     assert df.columns == list(cols), (df.columns, cols)
     got = normalize(tuple(r) for r in df.collect())
     want = normalize(expected)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    only_got = [r for r in got if r not in want][:5]
+    only_want = [r for r in want if r not in got][:5]
+    assert len(got) == len(want), (len(got), len(want), only_got, only_want)
+    assert got == want, (only_got, only_want)
