@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.plans import analytics, basics, quality, reports
+from revlens.session import run_dir
+from revlens.sources import catalog, ingest, jsonl
 from revlens.tables import load
 
 
@@ -217,3 +219,27 @@ def top_businesses_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_business_rating(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_business_rating(load(spark, folder).review)
+
+
+# ------------------------------------------------------------------- ingest
+def dataset_name(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.dataset_names(load(spark, folder).raw_lines)
+
+
+def missing_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.missing_datasets(load(spark, folder).raw_lines.select("archive", "member"))
+
+
+def json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return jsonl.json_scan(load(spark, folder).raw_lines)
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return jsonl.quarantine_bad_lines(load(spark, folder).raw_lines)
+
+
+def ingest_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all landed lines into a new version of typed tables under the
+    work area and return the per-dataset counts."""
+    _, counts = ingest.ingest_typed_tables(load(spark, folder).raw_lines, run_dir(spark, "ingest"))
+    return counts
