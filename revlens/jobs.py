@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import analytics, basics, quality, reports
+from revlens.plans import analytics, basics, changes, quality, reports
+from revlens.operators import sketches
 from revlens.session import run_dir
 from revlens.sources import catalog, ingest, jsonl
 from revlens.tables import load
@@ -243,3 +244,29 @@ def ingest_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     work area and return the per-dataset counts."""
     _, counts = ingest.ingest_typed_tables(load(spark, folder).raw_lines, run_dir(spark, "ingest"))
     return counts
+
+
+# ------------------------------------------------------------------ changes
+def upsert_business_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the change feed into a stored business table in the work area."""
+    t = load(spark, folder)
+    return changes.apply_updates(spark, run_dir(spark, "business"), t.business, t.business_updates)
+
+
+def business_history(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.business_history(load(spark, folder).business_updates)
+
+
+# ------------------------------------------------------------- approximate
+def approx_distinct_reviewers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return sketches.approx_distinct_reviewers_by_city(t.business, t.review)
+
+
+def approx_heavy_hitter_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_heavy_hitters(load(spark, folder).review, "business_id")
+
+
+def approx_useful_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return sketches.approx_useful_quantiles(t.business, t.review)
