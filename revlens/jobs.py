@@ -9,9 +9,10 @@ area named by ``spark.checkpoint.dir`` and return a DataFrame over it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.plans import analytics, basics, changes, quality, reports
-from revlens.operators import sketches
+from revlens.operators import graph, sketches
 from revlens.session import run_dir
 from revlens.sources import catalog, ingest, jsonl
 from revlens.tables import load
@@ -270,3 +271,16 @@ def approx_heavy_hitter_businesses(spark: SparkSession, folder: str) -> DataFram
 def approx_useful_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = load(spark, folder)
     return sketches.approx_useful_quantiles(t.business, t.review)
+
+
+# ------------------------------------------------------------------- graph
+def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    vertices, edges = graph.friendship_edges(load(spark, folder).users)
+    return graph.connected_components(vertices, edges).select(
+        F.col("id").alias("user_id"), "component", "size"
+    )
+
+
+def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    vertices, edges = graph.friendship_edges(load(spark, folder).users)
+    return graph.pagerank(vertices, edges).select(F.col("id").alias("user_id"), "rank")
