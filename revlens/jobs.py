@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.plans import analytics, basics, changes, quality, reports
-from revlens.operators import graph, sketches
+from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir
 from revlens.sources import catalog, ingest, jsonl
 from revlens.tables import load
@@ -284,3 +284,10 @@ def friend_components(spark: SparkSession, folder: str) -> DataFrame:
 def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     vertices, edges = graph.friendship_edges(load(spark, folder).users)
     return graph.pagerank(vertices, edges).select(F.col("id").alias("user_id"), "rank")
+
+
+# ---------------------------------------------------------- near duplicates
+def review_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of current review versions whose texts are near copies."""
+    current = dedupe.current_reviews(load(spark, folder).review)
+    return similarity.near_duplicate_pairs(current, "review_id", "text")
