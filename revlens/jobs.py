@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, basics, changes, quality, reports
+from revlens.plans import analytics, basics, changes, models, quality, reports
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir
 from revlens.sources import catalog, ingest, jsonl
@@ -291,3 +291,17 @@ def review_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of current review versions whose texts are near copies."""
     current = dedupe.current_reviews(load(spark, folder).review)
     return similarity.near_duplicate_pairs(current, "review_id", "text")
+
+
+# ------------------------------------------------------------------ models
+def review_stars_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the stars-from-text model and score every current review."""
+    _, scored = models.review_stars_model(load(spark, folder).review)
+    return scored
+
+
+def useful_review_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the will-be-voted-useful model and score every current review."""
+    t = load(spark, folder)
+    _, scored = models.useful_review_model(t.review, t.users)
+    return scored
