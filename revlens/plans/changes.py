@@ -15,10 +15,11 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.dedupe import pick_version
+from revlens.operators.sequence import with_next
 from revlens.sources import fs
 
 VALUE_COLUMNS = ("name", "city", "state", "stars", "review_count", "is_open")
@@ -112,12 +113,12 @@ def apply_updates(spark: SparkSession, target: str, business: DataFrame, updates
 def business_history(updates: DataFrame) -> DataFrame:
     """Validity intervals of business records: one row per upsert with
     valid_from, valid_to (next change of the business, NULL if none) and
-    is_current. A delete only closes the version before it."""
+    is_current. A delete only closes the version before it. The next change
+    is found without a per-business window, so a business with a huge
+    history is spread over many tasks."""
     changes = updates.dropDuplicates(["change_id"])
-    w = Window.partitionBy("business_id").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
     return (
-        changes.select("*", nxt.alias("valid_to"))
+        with_next(changes, "business_id", ["changed_at", "change_id"], "changed_at", "valid_to")
         .where(F.col("op") == "upsert")
         .select(
             "business_id", "change_id", F.col("changed_at").alias("valid_from"), "valid_to",

@@ -66,3 +66,17 @@ def test_history_intervals(spark):
     got = sorted((r.change_id, r.valid_from, r.valid_to, r.is_current)
                  for r in changes.business_history(_updates(spark, feed)).collect())
     assert got == [(1, t[0], t[1], False), (2, t[1], t[2], False), (4, t[2], None, True)]
+
+
+def test_next_row_across_partitions_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from revlens.operators.sequence import with_next
+
+    # One hot key with most rows, so it spans several range partitions.
+    rows = [("hot", i, i * 10) for i in range(400)] + [(f"k{j}", i, i) for j in range(20) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = {(r.k, r.t): r.nv for r in with_next(df, "k", ["t"], "v", "nv", partitions=7).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    want = {(r.k, r.t): r.nv for r in df.select("k", "t", F.lead("v").over(w).alias("nv")).collect()}
+    assert got == want
