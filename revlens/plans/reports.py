@@ -344,3 +344,20 @@ GROUP BY city
 ORDER BY review_count DESC NULLS LAST, city ASC NULLS LAST
 LIMIT 20
 """
+
+
+def _suite_part(name: str, sql: str, cols: tuple[str, ...], order: tuple) -> str:
+    order_sql = ", ".join(f"{c} {'DESC' if d else 'ASC'} NULLS LAST" for c, d in order)
+    fields = ", ".join(f"{c} := {c}" for c in cols)
+    return (f"SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {order_sql}) AS INT) AS position, "
+            f"to_json(struct_pack({fields})) AS row_json FROM ({sql}) AS r_{name}")
+
+
+REPORT_SUITE_SQL = " UNION ALL ".join([
+    _suite_part("most_useful_reviews", MOST_USEFUL_REVIEWS_SQL, ("city", "name", "useful"), MOST_USEFUL_ORDER),
+    _suite_part("top_users_by_city", TOP_USERS_BY_CITY_SQL, ("city", "user_id", "review_count"), TOP_USERS_ORDER),
+    _suite_part("businesses_with_photos", BUSINESSES_WITH_PHOTOS_SQL, ("name", "city", "state", "stars"),
+                PHOTOS_ORDER),
+    _suite_part("top_early_tippers", TOP_EARLY_TIPPERS_SQL, ("user_id", "count"), EARLY_TIPPERS_ORDER),
+    _suite_part("most_reviewed_cities", MOST_REVIEWED_CITIES_SQL, ("city", "review_count"), CITIES_ORDER),
+])

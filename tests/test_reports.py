@@ -15,6 +15,7 @@ REPORT_SQL = {
     "businesses_with_photos_once": reports.BUSINESSES_WITH_PHOTOS_ONCE_SQL,
     "top_early_tippers": reports.TOP_EARLY_TIPPERS_SQL,
     "most_reviewed_cities": reports.MOST_REVIEWED_CITIES_SQL,
+    "report_suite": reports.REPORT_SUITE_SQL,
     "project_columns": basics.PROJECT_COLUMNS_SQL,
     "filter_stars": basics.FILTER_STARS_SQL,
     "filter_joined_before": basics.FILTER_JOINED_BEFORE_SQL,
@@ -41,7 +42,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["most_useful_reviews", "top_users_by_city", "businesses_with_photos",
-                                  "top_early_tippers", "most_reviewed_cities"])
+                                  "top_early_tippers", "most_reviewed_cities", "report_suite"])
 def test_matches_sql_at_small_scale(spark, small, name):
     assert_same(getattr(jobs, name)(spark, small), small, REPORT_SQL[name])
 
