@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from revlens.operators.dedupe import current_reviews, pick_version
 
 HELD_OUT_PERCENT = 20
-TEXT_FEATURES = 1 << 16
+TEXT_FEATURES = 1 << 14
 REG_GRID = (0.05, 5.0)
 
 
@@ -49,15 +49,16 @@ def _fit(stages, lr: LogisticRegression, train: DataFrame) -> PipelineModel:
     return PipelineModel(stages=[*features.stages, best])
 
 
-def _text_stages(text_col: str = "text"):
+def _text_stages(text_features: int, text_col: str = "text"):
     return [
         RegexTokenizer(inputCol=text_col, outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=TEXT_FEATURES),
+        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=text_features),
         IDF(inputCol="_tf", outputCol="_text", minDocFreq=2),
     ]
 
 
-def review_stars_model(review: DataFrame, max_iter: int = 25) -> tuple[PipelineModel, DataFrame]:
+def review_stars_model(review: DataFrame, max_iter: int = 25,
+                       text_features: int = TEXT_FEATURES) -> tuple[PipelineModel, DataFrame]:
     """Fit stars (1-5) from text; return the model and every current review
     scored: review_id, split, stars, predicted_stars, confidence."""
     data = current_reviews(review).select(
@@ -67,7 +68,7 @@ def review_stars_model(review: DataFrame, max_iter: int = 25) -> tuple[PipelineM
         "label", (F.col("stars") - 1).cast("double")
     )
     lr = LogisticRegression(featuresCol="_text", labelCol="label", family="multinomial", maxIter=max_iter)
-    model = _fit(_text_stages(), lr, train)
+    model = _fit(_text_stages(text_features), lr, train)
     scored = model.transform(data).select(
         "review_id", "split", "stars",
         (F.col("prediction") + 1).cast("long").alias("predicted_stars"),
@@ -90,7 +91,8 @@ def author_activity(users: DataFrame) -> DataFrame:
     )
 
 
-def useful_review_model(review: DataFrame, users: DataFrame, max_iter: int = 25) -> tuple[PipelineModel, DataFrame]:
+def useful_review_model(review: DataFrame, users: DataFrame, max_iter: int = 25,
+                        text_features: int = TEXT_FEATURES) -> tuple[PipelineModel, DataFrame]:
     """Fit P(useful > 0) from text, stars and the author's activity; return
     the model and every current review scored: review_id, split, useful,
     predicted_useful, probability."""
@@ -113,7 +115,7 @@ def useful_review_model(review: DataFrame, users: DataFrame, max_iter: int = 25)
         outputCol="_features",
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="label", maxIter=max_iter)
-    model = _fit([*_text_stages(), assemble], lr, train)
+    model = _fit([*_text_stages(text_features), assemble], lr, train)
     scored = model.transform(data).select(
         "review_id", "split", "useful",
         (F.col("prediction") > 0).alias("predicted_useful"),

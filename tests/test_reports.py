@@ -186,3 +186,17 @@ def test_year_of_date_reading(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(year_of_date("t")).collect()]
     assert got == [2016, 2016, 2016, 2015, 2016, None, None, None, None, None, None, None, None]
+
+
+def test_date_layout_checks(spark):
+    from revlens.functions.dates import is_date_optional_time_text, is_timestamp_text, timestamp_of_text
+    # Invented date texts covering each way a text can miss its layout.
+    texts = ["2020-02-29 23:59:59", "2019-02-29 10:00:00", "2020-04-31 00:00:00", "2020-01-01 24:00:00",
+             "2020-01-01 10:60:00", "2020-01-01T10:00:00", " 2020-01-01 10:00:00", "2020-01-01", "2020/01/01",
+             "2020-1-01 10:00:00", "", None, "2020-12-31 00:00:00 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(is_timestamp_text("t"), is_date_optional_time_text("t"), timestamp_of_text("t")).collect()
+    assert [r[0] for r in rows] == [True] + [False] * 12
+    assert [r[1] for r in rows] == [True, False, False, False, False, False, False, True, False, False,
+                                    False, False, False]
+    assert rows[0][2] is not None and all(r[2] is None for r in rows[1:])
