@@ -15,7 +15,7 @@ from revlens.plans import analytics, basics, changes, models, quality, reports
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir
 from revlens.sources import catalog, ingest, jsonl
-from revlens.tables import load
+from revlens.tables import load, require
 
 
 # ------------------------------------------------------------------ reports
@@ -60,8 +60,7 @@ def most_reviewed_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    t = load(spark, folder)
-    datasets = {name: t[name] for name in reports.needed_datasets(reports.REPORTS)}
+    datasets = require(load(spark, folder), reports.needed_datasets(reports.REPORTS))
     return reports.report_suite(datasets)
 
 

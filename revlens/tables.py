@@ -33,3 +33,18 @@ class Tables:
 
 def load(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
+
+
+class MissingTablesError(FileNotFoundError):
+    """Tables a job needs are absent from the folder."""
+
+
+def require(tables: Tables, names) -> dict[str, DataFrame]:
+    """The named tables, after checking that all exist; raises once, naming
+    every missing table."""
+    from revlens.sources import fs
+
+    missing = [n for n in names if not fs.exists(f"{tables.folder}/{n}.parquet")]
+    if missing:
+        raise MissingTablesError(f"missing datasets in {tables.folder}: {', '.join(missing)}")
+    return {n: tables[n] for n in names}

@@ -200,3 +200,13 @@ def test_date_layout_checks(spark):
     assert [r[1] for r in rows] == [True, False, False, False, False, False, False, True, False, False,
                                     False, False, False]
     assert rows[0][2] is not None and all(r[2] is None for r in rows[1:])
+
+
+def test_suite_names_every_missing_table(spark, small, scratch):
+    import os
+    import shutil
+    from revlens.tables import MissingTablesError
+    for name in ("business", "review"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    with pytest.raises(MissingTablesError, match="photos, tip, users"):
+        jobs.report_suite(spark, scratch)
