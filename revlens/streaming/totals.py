@@ -1,98 +1,140 @@
 """Per-business review totals kept in a keyed table, upserted per batch.
 
 Each review contributes only its current version (latest ``ingested_at``,
-ties as in batch dedupe). Per micro-batch (``foreachBatch``):
-
-1. the batch's best version of each review meets the stored current
-   version of the same review; the later one wins;
-2. reviews whose current version changed yield deltas: minus the old
-   contribution, plus the new one, on their businesses;
-3. the touched businesses get new totals (old totals plus deltas), written
-   as upserted keys of the batch, together with the changed current
-   versions, and the batch is marked committed.
-
-The keyed tables are logs of upserts: a key's value is its row from the
-latest committed batch that touched it. A batch already committed is
-skipped when it runs again, so restarts never count twice.
+then highest ``useful``, then greatest ``text``; NULLs lowest). The query has
+two steps:
+
+1. a stateful step keyed by review_id (``applyInPandasWithState``) keeps the
+   review's current version in the state store. When a batch brings a newer
+   version it emits a delta: minus the old contribution on the old business,
+   plus the new one on the new business; repeats and older versions emit
+   nothing;
+2. a ``foreachBatch`` sink adds the batch's deltas to the totals of the
+   businesses they touch and writes those keys as the batch's upserts.
+
+The keyed table is a log of upserts (a key's value is its row from the latest
+committed batch that touched it), compacted into a full snapshot every
+``snapshot_every`` batches so that a read never scans more than one snapshot
+and the batches after it. A batch already committed is skipped when it runs
+again, and the state store is checkpointed with the query, so restarts never
+count twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators.dedupe import pick_version
-from revlens.streaming.common import finish, finished_attempt, new_attempt, read_committed
-
-VERSION_ORDER = ["ingested_at", "useful", "text"]
-CURRENT_COLUMNS = ["review_id", "ingested_at", "useful", "text", "business_id", "stars", "batch"]
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("review_id", T.StringType()), T.StructField("ingested_at", T.TimestampType()),
-    T.StructField("useful", T.LongType()), T.StructField("text", T.StringType()),
-    T.StructField("business_id", T.StringType()), T.StructField("stars", T.LongType()),
-    T.StructField("batch", T.LongType()),
-])
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("business_id", T.StringType()), T.StructField("reviews", T.LongType()),
-    T.StructField("stars_sum", T.LongType()), T.StructField("stars_n", T.LongType()),
-    T.StructField("useful_sum", T.LongType()), T.StructField("useful_n", T.LongType()),
-    T.StructField("batch", T.LongType()),
+from revlens.sources import fs
+from revlens.streaming.common import finish, finished_attempt, finished_attempts, new_attempt
+
+SNAPSHOT_EVERY = 20
+MEASURES = ("reviews", "stars_sum", "stars_n", "useful_sum", "useful_n")
+DELTA_SCHEMA = T.StructType([T.StructField("business_id", T.StringType())] + [
+    T.StructField(m, T.LongType()) for m in MEASURES
 ])
+TOTALS_SCHEMA = T.StructType(list(DELTA_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
+STATE = "ingested_at long, useful long, text string, business_id string, stars long"
+
 
+def _rank(ingested, useful, text):
+    # Order of versions: later arrival, then higher useful, then greater
+    # text, NULLs lowest.
+    return (ingested, useful is not None, useful or 0, text is not None, text or "")
 
-def _latest(df: DataFrame, key: str) -> DataFrame:
-    return pick_version(df, key, ["batch"])
 
+def _contribution(business_id, stars, useful, sign):
+    return {
+        "business_id": business_id, "reviews": sign,
+        "stars_sum": sign * (stars or 0), "stars_n": sign * (stars is not None),
+        "useful_sum": sign * (useful or 0), "useful_n": sign * (useful is not None),
+    }
 
-def _contribution(df: DataFrame, sign: int) -> DataFrame:
-    return df.where(F.col("business_id").isNotNull()).select(
-        "business_id",
-        F.lit(sign).cast("long").alias("reviews"),
-        (F.coalesce("stars", F.lit(0)) * sign).cast("long").alias("stars_sum"),
-        F.when(F.col("stars").isNotNull(), sign).otherwise(0).cast("long").alias("stars_n"),
-        (F.coalesce("useful", F.lit(0)) * sign).cast("long").alias("useful_sum"),
-        F.when(F.col("useful").isNotNull(), sign).otherwise(0).cast("long").alias("useful_n"),
+
+def _none(v):
+    return None if v is None or pd.isna(v) else v
+
+
+def _current_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    best = None
+    for pdf in batches:
+        for ing, useful, text, biz, stars in zip(pdf["ingested_us"], pdf["useful"], pdf["text"],
+                                                 pdf["business_id"], pdf["stars"]):
+            cand = (int(ing), _none(useful), _none(text), _none(biz), _none(stars))
+            if best is None or _rank(*cand[:3]) > _rank(*best[:3]):
+                best = cand
+    if best is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and _rank(*best[:3]) <= _rank(*old[:3]):
+        return
+    state.update(tuple(None if v is None else v for v in best))
+    deltas = []
+    if old is not None and old[3] is not None:
+        deltas.append(_contribution(old[3], old[4], old[1], -1))
+    if best[3] is not None:
+        deltas.append(_contribution(best[3], best[4], best[1], 1))
+    if deltas:
+        yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames())
+
+
+def delta_stream(reviews: DataFrame) -> DataFrame:
+    """Contribution changes per business as current versions change."""
+    rows = reviews.select(
+        "review_id", F.unix_micros("ingested_at").alias("ingested_us"), "useful", "text", "business_id", "stars"
+    )
+    return rows.groupBy("review_id").applyInPandasWithState(
+        _current_version, DELTA_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def apply_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch into the keyed tables under ``base``."""
+def _committed(base: str) -> list[tuple[int, str]]:
+    return [(int(a.split("batch=")[1].split("/")[0]), a) for a in finished_attempts(base)]
+
+
+def _read_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Latest row per business: the newest snapshot plus later upserts."""
+    committed = _committed(base)
+    snaps = [(b, a) for b, a in committed if fs.exists(f"{a}/snapshot")]
+    start = snaps[-1][0] if snaps else -1
+    paths = ([f"{snaps[-1][1]}/snapshot"] if snaps else []) + [
+        f"{a}/upserts" for b, a in committed if b > start and fs.exists(f"{a}/upserts")
+    ]
+    if not paths:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    return pick_version(spark.read.schema(TOTALS_SCHEMA).parquet(*paths), "business_id", ["batch"])
+
+
+def apply_batch(spark: SparkSession, base: str, deltas: DataFrame, batch_id: int,
+                snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Add one batch of deltas to the keyed totals under ``base``."""
     if finished_attempt(base, batch_id) is not None:
         return
     attempt = new_attempt(base, batch_id)
-    incoming = pick_version(
-        batch.select("review_id", "ingested_at", "useful", "text", "business_id", "stars"),
-        "review_id", VERSION_ORDER,
-    ).withColumn("batch", F.lit(batch_id).cast("long"))
-    stored = _latest(read_committed(spark, base, "current", CURRENT_SCHEMA), "review_id")
-    before = stored.join(incoming.select("review_id"), "review_id", "left_semi")
-    merged = pick_version(before.unionByName(incoming), "review_id", VERSION_ORDER)
-    changed = merged.join(
-        before.select("review_id", F.struct(*VERSION_ORDER, "business_id", "stars").alias("_old")),
-        "review_id", "left",
-    ).where(
-        ~F.struct(*VERSION_ORDER, "business_id", "stars").eqNullSafe(F.col("_old"))
-    ).select(*CURRENT_COLUMNS).withColumn("batch", F.lit(batch_id).cast("long"))
-    changed.write.parquet(f"{attempt}/current")
-    written = spark.read.schema(CURRENT_SCHEMA).parquet(f"{attempt}/current")
-    old = before.join(written.select("review_id"), "review_id", "left_semi")
-    deltas = _contribution(written, 1).unionByName(_contribution(old, -1)).groupBy("business_id").agg(
-        *[F.sum(c).alias(c) for c in ("reviews", "stars_sum", "stars_n", "useful_sum", "useful_n")]
-    )
-    totals = _latest(read_committed(spark, base, "totals", TOTALS_SCHEMA), "business_id")
-    touched = totals.join(deltas.select("business_id"), "business_id", "left_semi")
-    new_totals = touched.drop("batch").unionByName(deltas).groupBy("business_id").agg(
-        *[F.sum(c).alias(c) for c in ("reviews", "stars_sum", "stars_n", "useful_sum", "useful_n")]
+    summed = deltas.groupBy("business_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    current = _read_totals(spark, base)
+    touched = current.join(summed.select("business_id"), "business_id", "left_semi").drop("batch")
+    upserts = touched.unionByName(summed).groupBy("business_id").agg(
+        *[F.sum(m).cast("long").alias(m) for m in MEASURES]
     ).withColumn("batch", F.lit(batch_id).cast("long"))
-    new_totals.write.parquet(f"{attempt}/totals")
+    upserts.write.parquet(f"{attempt}/upserts")
+    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+        written = spark.read.schema(TOTALS_SCHEMA).parquet(f"{attempt}/upserts")
+        merged = current.join(written.select("business_id"), "business_id", "left_anti").unionByName(written)
+        merged.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{attempt}/snapshot")
     finish(attempt)
 
 
 def totals_table(spark: SparkSession, base: str) -> DataFrame:
     """business_id, reviews, stars_sum, useful_sum as of the last committed batch."""
-    latest = _latest(read_committed(spark, base, "totals", TOTALS_SCHEMA), "business_id")
+    latest = _read_totals(spark, base)
     return latest.where(F.col("reviews") > 0).select(
         "business_id", "reviews",
         F.when(F.col("stars_n") > 0, F.col("stars_sum")).alias("stars_sum"),
@@ -100,12 +142,13 @@ def totals_table(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def start(reviews: DataFrame, base: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start(reviews: DataFrame, base: str, checkpoint: str, available_now: bool = True,
+          snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     spark = reviews.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, base, batch, batch_id)
+        apply_batch(spark, base, batch, batch_id, snapshot_every)
 
-    writer = reviews.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = delta_stream(reviews).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

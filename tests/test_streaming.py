@@ -70,7 +70,8 @@ def test_review_streams_survive_restart(spark, scratch):
 
     def run_all():
         _run(dedupe.start, s(), f"{out}/dedupe", f"{out}/ck-dedupe")
-        _run(totals.start, s(), f"{out}/totals", f"{out}/ck-totals")
+        q = totals.start(s(), f"{out}/totals", f"{out}/ck-totals", snapshot_every=2)
+        q.awaitTermination()
         _run(daily.start, s(), f"{out}/daily", f"{out}/ck-daily")
 
     run_all()
