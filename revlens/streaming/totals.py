@@ -1,7 +1,8 @@
 """Per-business review totals kept in a keyed table, upserted per batch.
 
-Each review contributes only its current version (latest ``ingested_at``,
-then highest ``useful``, then greatest ``text``; NULLs lowest). The query has
+Each review contributes only its current version: latest ``ingested_at``,
+then highest ``useful``, then greatest ``text``, then the other columns in
+table order, NULLs lowest -- the order of batch dedupe. The query has
 two steps:
 
 1. a stateful step keyed by review_id (``applyInPandasWithState``) keeps the
@@ -41,13 +42,16 @@ DELTA_SCHEMA = T.StructType([T.StructField("business_id", T.StringType())] + [
     T.StructField(m, T.LongType()) for m in MEASURES
 ])
 TOTALS_SCHEMA = T.StructType(list(DELTA_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-STATE = "ingested_at long, useful long, text string, business_id string, stars long"
+STATE = ("ingested_at long, useful long, text string, user_id string, business_id string, stars long, "
+         "funny long, cool long, date string")
+# Version order: the columns compared, in order, NULL lowest (as in batch dedupe).
+ORDER = ("ingested_us", "useful", "text", "user_id", "business_id", "stars", "funny", "cool", "date")
 
 
-def _rank(ingested, useful, text):
-    # Order of versions: later arrival, then higher useful, then greater
-    # text, NULLs lowest.
-    return (ingested, useful is not None, useful or 0, text is not None, text or "")
+def _rank(version):
+    # Later arrival wins, then higher useful, greater text and the other
+    # columns in table order; NULL is lowest everywhere.
+    return tuple((v is not None, v if v is not None else 0) for v in version)
 
 
 def _contribution(business_id, stars, useful, sign):
@@ -58,38 +62,43 @@ def _contribution(business_id, stars, useful, sign):
     }
 
 
-def _none(v):
-    return None if v is None or pd.isna(v) else v
+_WHOLE_NUMBERS = {"ingested_us", "useful", "stars", "funny", "cool"}
+
+
+def _value(column, v):
+    """A plain Python value: None for missing, int for whole-number columns
+    (pandas turns integer columns with gaps into floats)."""
+    if v is None or pd.isna(v):
+        return None
+    return int(v) if column in _WHOLE_NUMBERS else v
 
 
 def _current_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = None
     for pdf in batches:
-        for ing, useful, text, biz, stars in zip(pdf["ingested_us"], pdf["useful"], pdf["text"],
-                                                 pdf["business_id"], pdf["stars"]):
-            cand = (int(ing), _none(useful), _none(text), _none(biz), _none(stars))
-            if best is None or _rank(*cand[:3]) > _rank(*best[:3]):
+        for values in zip(*[pdf[c] for c in ORDER]):
+            cand = tuple(_value(c, v) for c, v in zip(ORDER, values))
+            if best is None or _rank(cand) > _rank(best):
                 best = cand
     if best is None:
         return
-    old = state.get if state.exists else None
-    if old is not None and _rank(*best[:3]) <= _rank(*old[:3]):
+    old = tuple(state.get) if state.exists else None
+    if old is not None and _rank(best) <= _rank(old):
         return
-    state.update(tuple(None if v is None else v for v in best))
+    state.update(best)
+    # Positions in a version: 1 useful, 4 business_id, 5 stars.
     deltas = []
-    if old is not None and old[3] is not None:
-        deltas.append(_contribution(old[3], old[4], old[1], -1))
-    if best[3] is not None:
-        deltas.append(_contribution(best[3], best[4], best[1], 1))
+    if old is not None and old[4] is not None:
+        deltas.append(_contribution(old[4], old[5], old[1], -1))
+    if best[4] is not None:
+        deltas.append(_contribution(best[4], best[5], best[1], 1))
     if deltas:
         yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames())
 
 
 def delta_stream(reviews: DataFrame) -> DataFrame:
     """Contribution changes per business as current versions change."""
-    rows = reviews.select(
-        "review_id", F.unix_micros("ingested_at").alias("ingested_us"), "useful", "text", "business_id", "stars"
-    )
+    rows = reviews.select("review_id", F.unix_micros("ingested_at").alias("ingested_us"), *ORDER[1:])
     return rows.groupBy("review_id").applyInPandasWithState(
         _current_version, DELTA_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout
     )
