@@ -304,3 +304,8 @@ def useful_review_model(spark: SparkSession, folder: str) -> DataFrame:
     t = load(spark, folder)
     _, scored = models.useful_review_model(t.review, t.users)
     return scored
+
+
+def category_review_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = load(spark, folder)
+    return analytics.category_review_totals(t.business, t.review)

@@ -165,6 +165,34 @@ def category_rankings(business: DataFrame) -> DataFrame:
     )
 
 
+def business_categories(business: DataFrame) -> DataFrame:
+    """Distinct (business_id, category) pairs from every business row's
+    comma-separated categories, each trimmed, empty parts dropped."""
+    parts = business.select("business_id", F.explode(F.split(F.col("categories"), ",")).alias("category"))
+    cleaned = parts.select("business_id", F.regexp_replace("category", r"^\s+|\s+$", "").alias("category"))
+    return cleaned.where((F.col("category") != "") & F.col("business_id").isNotNull()).distinct()
+
+
+def category_review_totals(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Per category: businesses listing it, the current reviews of those
+    businesses and their mean stars.
+
+    Reviews are reduced to one row per business before they meet the
+    (business, category) pairs, so the join carries counts, not reviews.
+    """
+    per_business = current_reviews(review).where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("_reviews"),
+        F.sum("stars").alias("_stars"),
+        F.count("stars").alias("_rated"),
+    )
+    joined = business_categories(business).join(per_business, "business_id", "left")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.coalesce(F.sum("_reviews"), F.lit(0)).cast("long").alias("reviews"),
+        (F.sum("_stars") / F.sum("_rated")).alias("avg_review_stars"),
+    )
+
+
 def photo_label_counts(business: DataFrame, photos: DataFrame) -> DataFrame:
     """Distinct photos per known business and label."""
     known = photos.join(_distinct_business_ids(business), "business_id", "left_semi")
@@ -359,3 +387,16 @@ SELECT CAST(f.cohort AS INT) AS cohort, count(*) AS users, count(t.n) AS tippers
 FROM first f LEFT JOIN tips t ON f.user_id = t.user_id
 GROUP BY f.cohort
 """.format(signup=SIGNUP_YEAR_SQL)
+
+CATEGORY_REVIEW_TOTALS_SQL = f"""
+WITH cats AS (
+  SELECT DISTINCT business_id,
+         regexp_replace(unnest(string_split(categories, ',')), '^\\s+|\\s+$', '', 'g') AS category
+  FROM business
+), c AS {_CURRENT}
+SELECT k.category, count(DISTINCT k.business_id) AS businesses,
+       count(c.review_id) AS reviews, avg(c.stars) AS avg_review_stars
+FROM cats k LEFT JOIN c ON c.business_id = k.business_id
+WHERE k.category <> '' AND k.business_id IS NOT NULL
+GROUP BY k.category
+"""

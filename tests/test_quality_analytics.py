@@ -25,6 +25,7 @@ SQL = {
     "tips_by_signup_cohort": analytics.TIPS_BY_SIGNUP_COHORT_SQL,
     "top_businesses_by_state": analytics.TOP_BUSINESSES_BY_STATE_SQL,
     "rolling_business_rating": analytics.ROLLING_BUSINESS_RATING_SQL,
+    "category_review_totals": analytics.CATEGORY_REVIEW_TOTALS_SQL,
 }
 
 
