@@ -8,8 +8,8 @@ number, an integer beyond 64 bits) is a *type mismatch*: that field is NULL,
 the others are kept. Both kinds are *corrupt*.
 
 All parsing is Spark's JVM JSON reader: ``from_json`` with partial results,
-plus a second parse of ``[line]`` as an array that tells one complete value
-from a value followed by more text.
+plus a validating pass over ``[line]`` (``json_array_length``) that tells one
+complete value from a value followed by more text.
 """
 
 from __future__ import annotations
@@ -31,9 +31,11 @@ def is_blank(line: Column) -> Column:
 
 def is_one_object(line: Column) -> Column:
     """True when the line is exactly one JSON object."""
-    values = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"})
+    # json_array_length validates the whole text and counts top-level values
+    # without building them; it is NULL for text that is not valid JSON.
+    values = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
     starts = F.regexp_replace(line, r"^\s+", "").startswith("{")
-    return F.coalesce(starts & (F.size(values) == 1), F.lit(False))
+    return F.coalesce(starts & (values == 1), F.lit(False))
 
 
 def parse_record(line: Column, schema: T.StructType) -> Column:
