@@ -81,3 +81,21 @@ def test_reports_survive_repartitioning(spark, odd):
     one = reports.report_suite({n: t[n].coalesce(1) for n in shuffled}).collect()
     key = sorted
     assert key(map(tuple, base)) == key(map(tuple, again)) == key(map(tuple, one))
+
+
+def _python_dataset(path):
+    name = path.rsplit("/", 1)[-1]
+    ok = ".json" in name and not name.startswith((".", "_"))
+    return ok, (name.split(".", 1)[0] if ok else None)
+
+
+path_part = st.lists(st.sampled_from(list("abJS._-/é") + [".json", ".JSON", "json", "/"]), max_size=6).map("".join)
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.builds(lambda a, b, c: a + b + c, path_part, path_part, path_part), min_size=1, max_size=40))
+def test_dataset_rule_matches_plain_rule(spark, paths):
+    from revlens.functions.names import dataset_name, is_dataset_file
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    got = [(r[0], r[1]) for r in df.select(is_dataset_file("p"), dataset_name("p")).collect()]
+    assert got == [_python_dataset(p) for p in paths]
