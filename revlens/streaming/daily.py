@@ -91,8 +91,7 @@ def daily_counts_stream(reviews: DataFrame, late_hours: int = LATE_HOURS) -> Dat
 
 
 def daily_counts(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
-    """The same counts over a batch of rows (used for windows still open
-    when an input ends)."""
+    """The same counts over a batch of rows."""
     rows = counted_rows(reviews, late_hours)
     first = rows.groupBy("business_id", "day", "review_id").agg(
         F.min(F.struct("arrived", F.coalesce("stars", F.lit(-1)).alias("_k"), "stars")).alias("_f")
@@ -111,9 +110,21 @@ def start(reviews: DataFrame, output: str, checkpoint: str, available_now: bool
     return writer.start(output)
 
 
-def final_counts(spark, reviews_batch: DataFrame, output: str) -> DataFrame:
-    """Closed windows as the stream emitted them, plus the windows still
-    open at the end of the input computed by the same rules."""
+def open_windows(spark, checkpoint: str) -> DataFrame:
+    """Windows still held in the query's state (not yet closed), read from
+    the checkpoint with Spark's state data source."""
+    state = spark.read.format("statestore").load(checkpoint)
+    stars = F.filter("value.groupState.stars", lambda x: x.isNotNull())
+    return state.select(
+        F.col("key.business_id").alias("business_id"),
+        F.col("key.day").alias("day"),
+        F.size("value.groupState.ids").cast("long").alias("reviews"),
+        F.when(F.size(stars) > 0, F.aggregate(stars, F.lit(0).cast("long"), lambda acc, x: acc + x)).alias("stars_sum"),
+    )
+
+
+def final_counts(spark, output: str, checkpoint: str) -> DataFrame:
+    """The table once the input is drained: windows the stream emitted plus
+    the windows still open in its state."""
     emitted = spark.read.schema(OUTPUT).parquet(output)
-    still_open = daily_counts(reviews_batch).join(emitted.select("business_id", "day"), ["business_id", "day"], "left_anti")
-    return emitted.unionByName(still_open.select(*OUTPUT.fieldNames()))
+    return emitted.unionByName(open_windows(spark, checkpoint))

@@ -30,7 +30,7 @@ def stream_review_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "stream-daily")
     q = daily.start(table_stream(spark, folder, "review"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
-    return daily.final_counts(spark, spark.read.parquet(f"{folder}/review.parquet"), f"{base}/out")
+    return daily.final_counts(spark, f"{base}/out", f"{base}/checkpoint")
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def test_review_streams_survive_restart(spark, scratch):
     assert _rows(got) == _rows(want.select("business_id", "count(review_id)", "sum(stars)", "sum(useful)"))
     assert {r.business_id: r.reviews for r in got.collect()} == {"b1": 3, "b2": 3}
 
-    final = daily.final_counts(spark, everything, f"{out}/daily")
+    final = daily.final_counts(spark, f"{out}/daily", f"{out}/ck-daily")
     assert _rows(final) == _rows(daily.daily_counts(everything))
     got_daily = {(r.business_id, r.day): (r.reviews, r.stars_sum) for r in final.collect()}
     # r6 came 90 hours after it was written, and r2's move to b2 came 92 hours
