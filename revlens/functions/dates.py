@@ -21,11 +21,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    part = F.regexp_extract(text, pattern, idx)
-    return F.when(part != "", part.cast("int"))
-
-
 def days_in_month(year: Column, month: Column) -> Column:
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     return (
@@ -57,25 +52,30 @@ def year_of_date(c) -> Column:
     exist in the calendar.
     """
     text = strip_space(c)
-    matched = text.rlike(LOOSE_DATE)
-    year = _int_group(text, LOOSE_DATE, 1)
-    month = F.coalesce(_int_group(text, LOOSE_DATE, 2), F.lit(1))
-    day = F.coalesce(_int_group(text, LOOSE_DATE, 3), F.lit(1))
-    ok = matched & _calendar_ok(year, month, day)
+    # Once the shape matches, the date part is the text before the first
+    # space or 'T', and its fields are split at '-'.
+    date_part = F.substring_index(F.substring_index(text, " ", 1), "T", 1)
+    parts = F.split(date_part, "-")
+    year = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.coalesce(F.try_element_at(parts, F.lit(2)).try_cast("int"), F.lit(1))
+    day = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(1))
+    ok = text.rlike(LOOSE_DATE) & _calendar_ok(year, month, day)
     return F.when(ok, year).cast("int")
 
 
+def _field(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
+
+
 def _layout_ok(c, pattern: str, time_optional: bool) -> Column:
+    # One regular expression checks the fixed-width shape; the fields are
+    # then read by position, so a row costs one match, not one per field.
     text = _col(c)
-    year = _int_group(text, pattern, 1)
-    month = _int_group(text, pattern, 2)
-    day = _int_group(text, pattern, 3)
-    hour = _int_group(text, pattern, 4)
-    minute = _int_group(text, pattern, 5)
-    second = _int_group(text, pattern, 6)
+    year, month, day = _field(text, 1, 4), _field(text, 6, 2), _field(text, 9, 2)
+    hour, minute, second = _field(text, 12, 2), _field(text, 15, 2), _field(text, 18, 2)
     time_ok = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
     if time_optional:
-        time_ok = hour.isNull() | time_ok
+        time_ok = (F.length(text) == 10) | time_ok
     ok = text.rlike(pattern) & _calendar_ok(year, month, day) & time_ok
     return F.coalesce(ok, F.lit(False))
 
