@@ -97,18 +97,19 @@ def top_reviewers_per_city(business: DataFrame, review: DataFrame, k: int = 5) -
 def business_scorecard(business: DataFrame, review: DataFrame, tip: DataFrame, photos: DataFrame) -> DataFrame:
     """One row per business: distinct reviews, mean stars of their current
     versions, tips, distinct photos and the latest valid review date."""
-    rev = review.where(F.col("business_id").isNotNull())
-    reviews = rev.select("business_id", "review_id").distinct().groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"))
-    last_date = rev.where(is_timestamp_text("date")).groupBy("business_id").agg(
-        F.max("date").alias("last_review_date"))
+    valid_date = F.when(is_timestamp_text("date"), F.col("date"))
+    # One pass over reviews gives both the distinct reviews and the last date.
+    per_review = review.where(F.col("business_id").isNotNull()).groupBy("business_id", "review_id").agg(
+        F.max(valid_date).alias("_date"))
+    reviews = per_review.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.max("_date").alias("last_review_date"))
     stars = current_reviews(review).where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.avg("stars").alias("avg_review_stars"))
     tips = tip.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
     pics = photos.where(F.col("business_id").isNotNull()).select("business_id", "photo_id").distinct() \
         .groupBy("business_id").agg(F.count("photo_id").alias("photos"))
     out = _distinct_business_ids(business)
-    for part in (reviews, stars, tips, pics, last_date):
+    for part in (reviews, stars, tips, pics):
         out = out.join(part, "business_id", "left")
     return out.select(
         "business_id",
@@ -123,14 +124,14 @@ def business_scorecard(business: DataFrame, review: DataFrame, tip: DataFrame, p
 def user_activity_summary(users: DataFrame, review: DataFrame, tip: DataFrame) -> DataFrame:
     """One row per user: distinct reviews, tips, first and last valid review
     date texts."""
-    rev = review.where(F.col("user_id").isNotNull())
-    reviews = rev.select("user_id", "review_id").distinct().groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("reviews"))
-    dates = rev.where(is_timestamp_text("date")).groupBy("user_id").agg(
-        F.min("date").alias("first_review"), F.max("date").alias("last_review"))
+    valid_date = F.when(is_timestamp_text("date"), F.col("date"))
+    per_review = review.where(F.col("user_id").isNotNull()).groupBy("user_id", "review_id").agg(
+        F.min(valid_date).alias("_first"), F.max(valid_date).alias("_last"))
+    reviews = per_review.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.min("_first").alias("first_review"), F.max("_last").alias("last_review"))
     tips = tip.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("tips"))
     out = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    for part in (reviews, tips, dates):
+    for part in (reviews, tips):
         out = out.join(part, "user_id", "left")
     return out.select(
         "user_id",
