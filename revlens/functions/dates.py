@@ -91,5 +91,8 @@ def is_date_optional_time_text(c) -> Column:
 
 
 def timestamp_of_text(c) -> Column:
-    """The UTC timestamp of a valid 'YYYY-MM-DD HH:MM:SS' text, else NULL."""
-    return F.when(is_timestamp_text(c), F.to_timestamp(_col(c), "yyyy-MM-dd HH:mm:ss"))
+    """The instant of a valid 'YYYY-MM-DD HH:MM:SS' text read as UTC (whatever
+    the session time zone), else NULL."""
+    text = _col(c)
+    return F.when(is_timestamp_text(text),
+                  F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))

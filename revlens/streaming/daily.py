@@ -36,15 +36,17 @@ def counted_rows(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Rows that count: valid event time, known business, not too late;
     with ``day``, ``arrived`` (epoch microseconds) and ``closes_ms``."""
     event = timestamp_of_text("date")
+    day_start = F.try_to_timestamp(F.concat(F.substring("date", 1, 10), F.lit(" 00:00:00Z")),
+                                   F.lit("yyyy-MM-dd HH:mm:ssX"))
     return (
-        reviews.select("review_id", "business_id", "stars", "ingested_at", event.alias("event_time"))
+        reviews.select("review_id", "business_id", "stars", "ingested_at", "date", event.alias("event_time"))
         .where(F.col("event_time").isNotNull() & F.col("business_id").isNotNull())
         .where(F.col("ingested_at") <= F.col("event_time") + F.expr(f"INTERVAL {late_hours} HOURS"))
         .select(
             "review_id", "business_id", "stars", "ingested_at",
-            F.date_format("event_time", "yyyy-MM-dd").alias("day"),
+            F.substring("date", 1, 10).alias("day"),
             F.unix_micros("ingested_at").alias("arrived"),
-            ((F.unix_seconds(F.date_trunc("day", "event_time")) + 86400 + late_hours * 3600) * 1000).alias("closes_ms"),
+            ((F.unix_seconds(day_start) + 86400 + late_hours * 3600) * 1000).alias("closes_ms"),
         )
     )
 

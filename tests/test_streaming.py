@@ -127,3 +127,21 @@ def test_landing_stream_applies_each_line_once(spark, scratch):
     assert got == want
     assert got["business"] == (1, 0, 1) and got["user"] == (0, 1, 0)
     assert landing.table(spark, base, "business").count() == 1
+
+
+def test_daily_counts_read_dates_as_utc(spark):
+    from pyspark.sql import Row
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = [Row(review_id="a", business_id="b", stars=4, ingested_at=_at(0), date="2021-03-01 00:30:00"),
+                Row(review_id="c", business_id="b", stars=2, ingested_at=_at(0), date="2021-02-26 23:30:00")]
+        df = spark.createDataFrame(rows, "review_id string, business_id string, stars bigint, "
+                                         "ingested_at timestamp, date string")
+        got = {(r.day, r.reviews) for r in daily.daily_counts(df).collect()}
+        # Both arrive at 2021-03-01 00:00 UTC. Read as UTC, the second was
+        # written 48.5 hours earlier and is too late; read as New York time it
+        # would be 43.5 hours and count.
+        assert got == {("2021-03-01", 1)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
