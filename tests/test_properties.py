@@ -99,3 +99,50 @@ def test_dataset_rule_matches_plain_rule(spark, paths):
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     got = [(r[0], r[1]) for r in df.select(is_dataset_file("p"), dataset_name("p")).collect()]
     assert got == [_python_dataset(p) for p in paths]
+
+
+small_ids = st.sampled_from(["a", "b", "c", None])
+maybe_int = st.one_of(st.none(), st.integers(min_value=0, max_value=3))
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["r1", "r2", "r3"]), st.integers(0, 2), maybe_int,
+                          st.one_of(st.none(), st.sampled_from(["x", "y", "é"])), small_ids),
+                min_size=1, max_size=25))
+def test_current_version_matches_plain_sort(spark, rows):
+    import datetime as dt
+    from revlens.operators.dedupe import current_reviews
+    base = dt.datetime(2020, 1, 1)
+    data = [(rid, base + dt.timedelta(days=d), u, t, b) for rid, d, u, t, b in rows]
+    df = spark.createDataFrame(data, "review_id string, ingested_at timestamp, useful bigint, text string, "
+                                     "business_id string")
+
+    def key(r):
+        # Later arrival, then higher useful, greater text, then business_id; NULL lowest.
+        return tuple((v is not None, v if v is not None else "") if isinstance(v, str) or v is None
+                     else (True, v) for v in (r[1], r[2], r[3], r[4]))
+
+    want = {}
+    for r in data:
+        if r[0] not in want or key(r) > key(want[r[0]]):
+            want[r[0]] = r
+    got = {r.review_id: tuple(r) for r in current_reviews(df).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()}
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["b1", "b2", "b3"]), st.sampled_from(["X", "Y", None])), max_size=6),
+    st.lists(st.tuples(st.sampled_from(["b1", "b2", "b4"]), small_ids), max_size=12),
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), maybe_int), max_size=6),
+)
+def test_counter_sums_match_naive_triple_join(spark, business, tip, users):
+    from pyspark.sql import functions as F
+    from revlens.plans.reports import city_user_review_counter_sums
+    b = spark.createDataFrame(business, "business_id string, city string")
+    t = spark.createDataFrame(tip, "business_id string, user_id string")
+    u = spark.createDataFrame(users, "user_id string, review_count bigint")
+    naive = (b.join(t, "business_id").join(u, "user_id").groupBy("city", "user_id")
+             .agg(F.sum("review_count").alias("review_count")))
+    got = sorted(map(tuple, city_user_review_counter_sums(b, t, u).collect()), key=repr)
+    assert got == sorted(map(tuple, naive.select("city", "user_id", "review_count").collect()), key=repr)
