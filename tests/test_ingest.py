@@ -3,7 +3,6 @@ import os
 import tarfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from revlens.functions.names import dataset_name, is_dataset_file
 from revlens.sources import archive, catalog, ingest, jsonl

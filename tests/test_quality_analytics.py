@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from revlens import jobs
 from revlens.plans import analytics, quality

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import Row
 
 from revlens import jobs
 from revlens.plans import basics, reports
