@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 # Settings a job of this library expects; callers building their own
 # session can pass these to the builder.
 RECOMMENDED_CONF = {
+    # Re-plan at run time: merge small shuffle partitions, split skewed joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of a size one task handles comfortably.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state for many keys (review ids, line ids) lives in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
