@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.names import dataset_name, is_dataset_file
+from revlens.sources import fs
 from revlens.sources.archive import latest_landing, read_landing
 from revlens.sources.jsonl import parse_lines
 from revlens.sources.schemas import DECLARED, REQUIRED
@@ -40,7 +41,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root).select("path", "length")
     )
     anchor = root.rstrip("/")
-    rel = F.expr(f"substring(path, instr(path, '{anchor}') + {len(anchor) + 1})")
+    if anchor.startswith("file:"):
+        anchor = fs.resolve(anchor)[1].rstrip("/")
+    start = F.instr(F.col("path"), anchor) + len(anchor) + 1
+    rel = F.col("path").substr(start, F.length("path"))
     return listed.select(rel.alias("path"), F.col("length").alias("size_bytes"))
 
 

@@ -202,3 +202,13 @@ def test_ingest_versions(spark, scratch):
     assert sorted(map(tuple, ingest.read_table(spark, target, "business").collect())) == first
     q = spark.read.parquet(f"{v2}/quarantine").collect()
     assert [(r.line_no, r.reason) for r in q] == [(2, "type_mismatch")]
+
+
+def test_catalog_paths_with_quotes_and_uris(spark, scratch):
+    root = os.path.join(scratch, "it's here")
+    os.makedirs(os.path.join(root, "a"))
+    with open(os.path.join(root, "a", "tip.json"), "w") as fh:
+        fh.write("{}\n")
+    for given in (root, "file://" + root):
+        got = [(r.dataset, r.path, r.size_bytes) for r in catalog.dataset_catalog(spark, given).collect()]
+        assert got == [("tip", "a/tip.json", 3)]
