@@ -258,6 +258,23 @@ def report_suite(datasets: Mapping[str, DataFrame], reports: Sequence[str] | Non
     return out
 
 
+# Dataset names in an export for the tables the reports read.
+EXPORT_NAMES = {"business": "business", "review": "review", "tip": "tip", "users": "user", "photos": "photos"}
+
+
+def report_suite_from_landing(spark, landing_target: str, reports: Sequence[str] | None = None,
+                              n: int | None = DEFAULT_N, merge_shards: bool = True) -> DataFrame:
+    """The report suite straight from landed export files: the needed
+    datasets are loaded once with their declared schemas (all missing ones
+    named before any report runs) and every chosen report reads them."""
+    from revlens.sources.catalog import load_datasets
+
+    chosen = check_selection(reports)
+    needed = needed_datasets(chosen)
+    loaded = load_datasets(spark, landing_target, [EXPORT_NAMES[d] for d in needed], merge_shards=merge_shards)
+    return report_suite({d: loaded[EXPORT_NAMES[d]] for d in needed}, chosen, n)
+
+
 # ------------------------------------------------------- reference SQL
 # What each report returns, stated as plain SQL over tables named business,
 # users, review, tip and photos (runs in DuckDB); the tests compare the

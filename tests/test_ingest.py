@@ -212,3 +212,61 @@ def test_catalog_paths_with_quotes_and_uris(spark, scratch):
     for given in (root, "file://" + root):
         got = [(r.dataset, r.path, r.size_bytes) for r in catalog.dataset_catalog(spark, given).collect()]
         assert got == [("tip", "a/tip.json", 3)]
+
+
+def test_reports_from_landed_archive(spark, scratch):
+    import json
+    from revlens.plans import reports
+    # A hand-made export: the golden business-review rows as JSON lines.
+    files = {
+        "export/business.json": [
+            {"business_id": "b1", "name": "Alpha Diner", "city": "Springfield", "state": "IL", "stars": 4.5, "review_count": 10},
+            {"business_id": "b2", "name": "Bravo Bar", "city": "Springfield", "state": "MA", "stars": 3.0, "review_count": 5},
+            {"business_id": "b3", "name": "Café Charlie and Roastery", "city": "Montréal", "state": "QC", "stars": 3.5, "review_count": 20},
+            {"business_id": "b4", "name": "Delta Deli", "city": "montréal", "state": "QC", "stars": 5.0, "review_count": 7},
+            {"business_id": "b5", "name": "Echo Eats", "city": None, "state": "NV", "stars": 4.0, "review_count": 2},
+            {"business_id": "b6", "name": "Foxtrot Foods", "city": "Reno", "state": "NV"},
+            {"business_id": "b7", "name": "Alpha Diner", "city": "Springfield", "state": "IL", "stars": 4.5, "review_count": 1},
+        ],
+        "export/review.json": [
+            {"business_id": "b1", "user_id": "u1", "useful": 9, "stars": 1}, {"business_id": "b1", "user_id": "u1", "useful": 9},
+            {"business_id": "b2", "user_id": "u2", "useful": 50, "stars": 5}, {"business_id": "b3", "user_id": "u2", "useful": 12},
+            {"business_id": "b3", "user_id": "u3", "useful": None}, {"business_id": "b5", "user_id": "u1", "useful": 3},
+            {"business_id": "b6", "user_id": "u1", "useful": 70}, {"business_id": "b9", "user_id": "u1", "useful": 99},
+            {"business_id": None, "user_id": "u1", "useful": 98},
+        ],
+        "export/tip.json": [
+            {"business_id": "b1", "user_id": "u1"}, {"business_id": "b1", "user_id": "u1"}, {"business_id": "b2", "user_id": "u1"},
+            {"business_id": "b9", "user_id": "u1"}, {"business_id": "b3", "user_id": "u2"}, {"business_id": "b3", "user_id": "u3"},
+            {"business_id": "b5", "user_id": "u3"}, {"business_id": "b6", "user_id": "u5"}, {"business_id": "b1", "user_id": "u9"},
+            {"business_id": "b1", "user_id": None},
+        ],
+        "export/user.json": [
+            {"user_id": "u1", "review_count": 100, "member_since": "2016-12-31"},
+            {"user_id": "u2", "review_count": 7, "member_since": "2017-01-01"},
+            {"user_id": "u3", "review_count": 40, "member_since": "2010-06-15 08:30:00"},
+            {"user_id": "u4", "review_count": 500, "member_since": "2012-03-01"},
+            {"user_id": "u5", "review_count": None, "member_since": "junk"},
+        ],
+        "export/photos.json": [{"business_id": b} for b in ("b1", "b1", "b7", "b2", "b6", "b9")],
+    }
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    members = [(name, "".join(json.dumps(r, ensure_ascii=False) + "\n" for r in rows).encode()) for name, rows in files.items()]
+    _tar(os.path.join(folder, "export.tar.gz"), members, "w:gz")
+    target = os.path.join(scratch, "landing")
+    archive.land_datasets(spark, folder, target)
+    out = reports.report_suite_from_landing(spark, target)
+    got = {}
+    for r in out.collect():
+        got.setdefault(r.report, []).append((r.position, json.loads(r.row_json)))
+    rows = {k: [v for _, v in sorted(x, key=lambda t: t[0])] for k, x in got.items()}
+    assert [list(r.values()) for r in rows["most_useful_reviews"]] == [
+        ["Montréal", "Café Charlie and Roastery", 12], ["Springfield", "Alpha Diner", 9],
+        ["Springfield", "Alpha Diner", 9], [None, "Echo Eats", 3], ["Montréal", "Café Charlie and Roastery", None]]
+    assert [list(r.values()) for r in rows["top_users_by_city"]] == [
+        ["Springfield", "u1", 300], ["Montréal", "u3", 40], [None, "u3", 40], ["Montréal", "u2", 7], ["Reno", "u5", None]]
+    assert [list(r.values()) for r in rows["top_early_tippers"]] == [["u1", 4], ["u3", 2]]
+    assert [list(r.values()) for r in rows["most_reviewed_cities"]] == [
+        ["Montréal", 20], ["Springfield", 16], ["montréal", 7], [None, 2], ["Reno", None]]
+    assert len(rows["businesses_with_photos"]) == 5
