@@ -9,8 +9,9 @@
   scan gives the total row count and the items whose estimated share clears
   the threshold. The sketch's error is at most 3.5 / tracked items of the
   row count (about 0.02% for 16384 tracked items).
-* Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries merged
-  across tasks); an accuracy of 10000 bounds the rank error by 0.0001.
+* Quantiles use KLL sketches (``kll_sketch_agg_bigint``), built per
+  business and merged per state; with k = 2000 the rank error is about
+  0.2% and groups smaller than k are exact.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from revlens.operators.dedupe import current_reviews, pick_version
 
 HLL_LG_K = 14
 TOP_K_TRACKED = 16384
+KLL_K = 2000
 
 
 def approx_distinct_reviewers_by_city(business: DataFrame, review: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -61,17 +63,27 @@ def approx_heavy_hitters(df: DataFrame, column: str, share: float = 0.01, slack:
     )
 
 
-def approx_useful_quantiles(business: DataFrame, review: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_useful_quantiles(business: DataFrame, review: DataFrame, k: int = KLL_K) -> DataFrame:
     """Per state: n and the approximate median, 90th and 99th percentiles of
-    the usefulness of current review versions."""
+    the usefulness of current review versions.
+
+    A KLL sketch of usefulness is built per business, so only one sketch per
+    business meets the business table; sketches are merged per state. With
+    k = 2000 the rank error stays near 0.2% of n, and a group smaller than k
+    is kept whole, so its quantiles are exact.
+    """
     states = pick_version(business.select("business_id", "review_count", "state"), "business_id", ["review_count"])
-    values = current_reviews(review).where(
-        F.col("useful").isNotNull()
-    ).select("business_id", "useful")
-    q = F.percentile_approx("useful", [0.5, 0.9, 0.99], accuracy)
-    return (
-        values.join(states.select("business_id", "state"), "business_id")
+    values = current_reviews(review).where(F.col("useful").isNotNull() & F.col("business_id").isNotNull())
+    per_business = values.groupBy("business_id").agg(
+        F.kll_sketch_agg_bigint("useful", F.lit(k)).alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    merged = (
+        per_business.join(states.select("business_id", "state"), "business_id")
         .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-        .select("state", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+        .agg(F.kll_merge_agg_bigint("sketch", F.lit(k)).alias("sketch"), F.sum("n").alias("n"))
+    )
+    return merged.select(
+        "state", F.col("n").cast("long").alias("n"),
+        *[F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("long").alias(name)
+          for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))],
     )

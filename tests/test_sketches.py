@@ -5,7 +5,7 @@ from revlens.plans import quality
 
 from oracle import duck
 
-FOLDERS = ["odd", "sf0.01"]
+FOLDERS = ["odd", "sf0.01", "sf0.1"]
 
 
 @pytest.fixture(params=FOLDERS)
