@@ -223,15 +223,15 @@ def data_quality_report(tables: Mapping[str, DataFrame], quarantine: str | None
     and return rule, failing_rows, passed.
 
     The counts are read back from the written quarantine, so the rules run
-    once. Without a ``quarantine`` folder a fresh one under the work area is
-    used.
+    once. ``quarantine`` must not exist yet (nothing is overwritten); without
+    it a fresh folder under the work area is used.
     """
     spark = tables["business"].sparkSession
     target = quarantine or f"{run_dir(spark, 'quality')}/quarantine"
     counts = []
     for rule, failing in quality_rules(tables).items():
         path = f"{target}/{rule}"
-        failing.write.mode("overwrite").parquet(path)
+        failing.write.parquet(path)
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failing_rows"))
             .select(F.lit(rule).alias("rule"), "failing_rows")
