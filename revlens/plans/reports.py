@@ -46,18 +46,35 @@ def order_by(spec) -> tuple[Column, ...]:
 
 
 # ------------------------------------------------------- unordered pieces
+def _copies(count: str, n: int | None):
+    """As many copies of a row as a top-``n`` can use (all for None)."""
+    limit = F.col(count) if n is None else F.least(F.col(count), F.lit(max(n, 1)).cast("long"))
+    return F.explode(F.sequence(F.lit(1).cast("long"), limit))
+
+
 def useful_review_pairs(business: DataFrame, review: DataFrame, min_stars: float = 3,
-                        inclusive: bool = False) -> DataFrame:
+                        inclusive: bool = False, n: int | None = None) -> DataFrame:
     """(city, name, useful) for each review of a business above ``min_stars``.
 
     NULL stars fail; a review's own stars play no role; orphans drop; a
-    business row present twice pairs twice.
+    business row present twice pairs twice. Reviews are first counted per
+    (business, useful) -- most reviews share a handful of useful values --
+    so the join carries counts, and each pair is repeated only as often as a
+    top-``n`` can use.
     """
     stars = F.col("stars")
     keep = stars >= min_stars if inclusive else stars > min_stars
     b = business.where(keep).select("business_id", "city", "name")
-    r = review.select("business_id", "useful")
-    return b.join(r, "business_id").select("city", "name", "useful")
+    counts = (
+        review.where(F.col("business_id").isNotNull())
+        .groupBy("business_id", "useful")
+        .agg(F.count(F.lit(1)).alias("_reviews"))
+    )
+    return (
+        b.join(counts, "business_id")
+        .select("city", "name", "useful", _copies("_reviews", n).alias("_copy"))
+        .drop("_copy")
+    )
 
 
 def tip_counts_by_city_user(business: DataFrame, tip: DataFrame) -> DataFrame:
@@ -98,11 +115,10 @@ def photo_pairs_capped(business: DataFrame, photos: DataFrame, n: int | None) ->
         .groupBy("business_id")
         .agg(F.count(F.lit(1)).alias("photos"))
     )
-    copies = F.col("photos") if n is None else F.least(F.col("photos"), F.lit(max(n, 1)).cast("long"))
     return (
         business.select("business_id", "name", "city", "state", "stars")
         .join(counts, "business_id")
-        .select("name", "city", "state", "stars", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("_copy"))
+        .select("name", "city", "state", "stars", _copies("photos", n).alias("_copy"))
         .drop("_copy")
     )
 
@@ -124,7 +140,9 @@ def most_useful_reviews(business: DataFrame, review: DataFrame, n: int | None =
                         min_stars: float = 3, inclusive: bool = False) -> DataFrame:
     """The N most useful reviews of businesses rated above ``min_stars``
     (strictly, unless ``inclusive``): city, name, useful."""
-    return top_n(useful_review_pairs(business, review, min_stars, inclusive), order_by(MOST_USEFUL_ORDER), n)
+    n = check_limit(n)
+    pairs = useful_review_pairs(business, review, min_stars, inclusive, n)
+    return top_n(pairs, order_by(MOST_USEFUL_ORDER), n)
 
 
 def most_useful_reviews_inclusive(business: DataFrame, review: DataFrame, n: int | None = DEFAULT_N,
@@ -203,7 +221,7 @@ REPORT_INPUTS = {
 
 def _report_frame(name: str, t: Mapping[str, DataFrame], n: int | None) -> tuple[DataFrame, tuple]:
     if name == "most_useful_reviews":
-        return useful_review_pairs(t["business"], t["review"]), MOST_USEFUL_ORDER
+        return useful_review_pairs(t["business"], t["review"], n=n), MOST_USEFUL_ORDER
     if name == "top_users_by_city":
         return city_user_review_counter_sums(t["business"], t["tip"], t["users"]), TOP_USERS_ORDER
     if name == "businesses_with_photos":
