@@ -145,3 +145,24 @@ def test_daily_counts_read_dates_as_utc(spark):
         assert got == {("2021-03-01", 1)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_half_written_batch_is_ignored(spark, scratch):
+    from revlens.streaming.common import new_attempt
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    rows = [("a.tar", "business.json", 1, '{"business_id":"b1"}'), ("a.tar", "business.json", 2, '{"business_id":"b2"}')]
+    _write(src, "raw_lines", 0, [dict(zip(LINE_SCHEMA.names, r)) for r in rows], LINE_SCHEMA)
+    base = os.path.join(scratch, "tables")
+    # A crashed run left batch 0 half written: data files but no marker.
+    crashed = new_attempt(base, 0)
+    spark.createDataFrame([("ghost", None, None, None, None, None)],
+                          "business_id string, name string, city string, state string, stars double, "
+                          "review_count bigint").write.parquet(f"{crashed}/tables/business")
+    spark.createDataFrame([("business", 99, 0, 0)], "dataset string, loaded bigint, quarantined bigint, "
+                                                     "blank bigint").write.parquet(f"{crashed}/counts")
+    q = landing.start(table_stream(spark, src, "raw_lines"), base, os.path.join(scratch, "ck"))
+    q.awaitTermination()
+    got = {r.dataset: r.loaded for r in landing.counts(spark, base).collect()}
+    assert got["business"] == 2
+    assert sorted(r.business_id for r in landing.table(spark, base, "business").collect()) == ["b1", "b2"]
