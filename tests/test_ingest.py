@@ -270,3 +270,15 @@ def test_reports_from_landed_archive(spark, scratch):
     assert [list(r.values()) for r in rows["most_reviewed_cities"]] == [
         ["Montréal", 20], ["Springfield", 16], ["montréal", 7], [None, 2], ["Reno", None]]
     assert len(rows["businesses_with_photos"]) == 5
+
+
+def test_unfinished_ingest_version_is_not_read(spark, scratch):
+    lines = spark.createDataFrame([("a", "business.json", 1, '{"business_id":"b1"}')],
+                                  "archive string, member string, line_no bigint, line string")
+    target = os.path.join(scratch, "stored")
+    done, _ = ingest.ingest_typed_tables(lines, target)
+    # A later run stopped before its completion marker.
+    stopped = os.path.join(target, "version=99999999999999-stopped")
+    spark.createDataFrame([("ghost",)], "business_id string").write.parquet(f"{stopped}/tables/business")
+    assert ingest.latest_version(target) == done
+    assert [r.business_id for r in ingest.read_table(spark, target, "business").collect()] == ["b1"]
