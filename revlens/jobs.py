@@ -20,222 +20,270 @@ from revlens.tables import load, require
 
 # ------------------------------------------------------------------ reports
 def most_useful_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most useful reviews of businesses above 3 stars: city, name, useful."""
     t = load(spark, folder)
     return reports.most_useful_reviews(t.business, t.review)
 
 
 def most_useful_reviews_inclusive(spark: SparkSession, folder: str) -> DataFrame:
+    """As most_useful_reviews, counting businesses with at least 3 stars."""
     t = load(spark, folder)
     return reports.most_useful_reviews_inclusive(t.business, t.review)
 
 
 def top_users_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and tipping user, the user's review counter summed once per tip; top 20."""
     t = load(spark, folder)
     return reports.top_users_by_city(t.business, t.tip, t.users)
 
 
 def top_reviewers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and user, reviews actually written there; top 20."""
     t = load(spark, folder)
     return reports.top_reviewers_by_city(t.business, t.review)
 
 
 def businesses_with_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses with photos, best rated first, one row per photo; top 20."""
     t = load(spark, folder)
     return reports.businesses_with_photos(t.business, t.photos)
 
 
 def businesses_with_photos_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business with at least one photo once, best rated first; top 20."""
     t = load(spark, folder)
     return reports.businesses_with_photos_once(t.business, t.photos)
 
 
 def top_early_tippers(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who signed up before 2017 by tips written; top 20."""
     t = load(spark, folder)
     return reports.top_early_tippers(t.users, t.tip)
 
 
 def most_reviewed_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities by the sum of their businesses' review counters; top 20."""
     t = load(spark, folder)
     return reports.most_reviewed_cities(t.business)
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All five reports over datasets loaded once: report, position, row_json."""
     datasets = require(load(spark, folder), reports.needed_datasets(reports.REPORTS))
     return reports.report_suite(datasets)
 
 
 # ------------------------------------------------------------ building blocks
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """city, name, business_id, stars of every business row."""
     return basics.project_columns(load(spark, folder).business)
 
 
 def filter_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Business rows rated strictly above 3 stars."""
     return basics.filter_stars(load(spark, folder).business)
 
 
 def filter_joined_before(spark: SparkSession, folder: str) -> DataFrame:
+    """user_id of users rows that signed up before 2017."""
     return basics.filter_joined_before(load(spark, folder).users)
 
 
 def drop_join_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips joined to users on user_id, the key kept once."""
     t = load(spark, folder)
     return basics.drop_join_key(t.tip, t.users)
 
 
 def alias_column(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: the total of the users' review counters."""
     return basics.alias_column(load(spark, folder).users)
 
 
 def join_business_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (business above 3 stars, review) pair."""
     t = load(spark, folder)
     return basics.join_business_review(t.business, t.review)
 
 
 def join_business_tip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tip with the city of its business."""
     t = load(spark, folder)
     return basics.join_business_tip(t.business, t.tip)
 
 
 def join_business_tip_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business-tip-user triple: city, user_id, review_count."""
     t = load(spark, folder)
     return basics.join_business_tip_user(t.business, t.tip, t.users)
 
 
 def join_business_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (business, photo) pair."""
     t = load(spark, folder)
     return basics.join_business_photos(t.business, t.photos)
 
 
 def join_user_tip(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips of users who signed up before 2017."""
     t = load(spark, folder)
     return basics.join_user_tip(t.users, t.tip)
 
 
 def sum_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Review counters summed per city, all cities."""
     return basics.sum_by_city(load(spark, folder).business)
 
 
 def sum_by_city_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Users' review counters summed over business-tip-user triples per city and user."""
     t = load(spark, folder)
     return basics.sum_by_city_user(t.business, t.tip, t.users)
 
 
 def count_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips per user among users who signed up before 2017."""
     t = load(spark, folder)
     return basics.count_by_user(t.users, t.tip)
 
 
 def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 businesses with the largest review counters, with positions."""
     return basics.sort_desc(load(spark, folder).business)
 
 
 def sort_asc(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 users with the oldest sign-up text, with positions."""
     return basics.sort_asc(load(spark, folder).users)
 
 
 def top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 most useful review rows, with positions."""
     return basics.most_useful_review_rows(load(spark, folder).review)
 
 
 def year_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct sign-up text with the year it reads as."""
     return basics.year_of_date(load(spark, folder).users)
 
 
 # ------------------------------------------------------------------ quality
 def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every review."""
     return quality.dedupe_reviews(load(spark, folder).review)
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and dangling references per reference between the datasets."""
     return quality.referential_integrity(load(spark, folder))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers present in more than one row, with copies and distinct rows."""
     return quality.duplicate_keys(load(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and blank counts per column of every table."""
     return quality.null_profile(load(spark, folder))
 
 
 def invalid_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Date texts that break their column's layout, with their row counts."""
     return quality.invalid_dates(load(spark, folder))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every validation rule with its failing rows (written to a quarantine) and verdict."""
     return quality.data_quality_report(load(spark, folder))
 
 
 # ---------------------------------------------------------------- analytics
 def stored_vs_actual_review_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business's stored review counter against the reviews present."""
     t = load(spark, folder)
     return analytics.stored_vs_actual_review_count(t.business, t.review)
 
 
 def review_counts_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities by distinct reviews written for their businesses; top 20."""
     t = load(spark, folder)
     return analytics.review_counts_by_city(t.business, t.review)
 
 
 def city_normalized_review_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Review counters per cleaned city name and state."""
     return analytics.city_normalized_review_totals(load(spark, folder).business)
 
 
 def top_reviewers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Within each city, the 5 users with the most reviews there."""
     t = load(spark, folder)
     return analytics.top_reviewers_per_city(t.business, t.review)
 
 
 def business_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row per business: reviews, mean stars, tips, photos, last review date."""
     t = load(spark, folder)
     return analytics.business_scorecard(t.business, t.review, t.tip, t.photos)
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One activity row per user: reviews, tips, first and last review date."""
     t = load(spark, folder)
     return analytics.user_activity_summary(t.users, t.review, t.tip)
 
 
 def monthly_review_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, mean stars and summed usefulness per calendar month."""
     return analytics.monthly_review_volume(load(spark, folder).review)
 
 
 def category_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories by number of businesses, with their mean stars."""
     return analytics.category_rankings(load(spark, folder).business)
 
 
 def photo_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct photos per known business and label."""
     t = load(spark, folder)
     return analytics.photo_label_counts(t.business, t.photos)
 
 
 def tips_by_signup_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, tippers and tips per sign-up year."""
     t = load(spark, folder)
     return analytics.tips_by_signup_cohort(t.users, t.tip)
 
 
 def top_businesses_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, the 10 best-rated open businesses with at least 20 reviews."""
     return analytics.top_businesses_by_state(load(spark, folder).business)
 
 
 def rolling_business_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Per business and review day, reviews and mean stars over the trailing 90 days."""
     return analytics.rolling_business_rating(load(spark, folder).review)
 
 
 # ------------------------------------------------------------------- ingest
 def dataset_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each archive member is a dataset file, and which dataset."""
     return catalog.dataset_names(load(spark, folder).raw_lines)
 
 
 def missing_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Required datasets each archive lacks."""
     return catalog.missing_datasets(load(spark, folder).raw_lines.select("archive", "member"))
 
 
 def json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Review lines parsed with the declared schema, corrupt ones flagged."""
     return jsonl.json_scan(load(spark, folder).raw_lines)
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line that cannot be loaded, with where it came from and why."""
     return jsonl.quarantine_bad_lines(load(spark, folder).raw_lines)
 
 
@@ -254,26 +302,31 @@ def upsert_business_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals of business records from the change feed."""
     return changes.business_history(load(spark, folder).business_updates)
 
 
 # ------------------------------------------------------------- approximate
 def approx_distinct_reviewers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per city."""
     t = load(spark, folder)
     return sketches.approx_distinct_reviewers_by_city(t.business, t.review)
 
 
 def approx_heavy_hitter_businesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses with at least 1% of all reviews, from one pass."""
     return sketches.approx_heavy_hitters(load(spark, folder).review, "business_id")
 
 
 def approx_useful_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile usefulness per state."""
     t = load(spark, folder)
     return sketches.approx_useful_quantiles(t.business, t.review)
 
 
 # ------------------------------------------------------------------- graph
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's circle of friends (connected component) and its size."""
     vertices, edges = graph.friendship_edges(load(spark, folder).users)
     return graph.connected_components(vertices, edges).select(
         F.col("id").alias("user_id"), "component", "size"
@@ -281,6 +334,7 @@ def friend_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def friend_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every user in the friendship graph."""
     vertices, edges = graph.friendship_edges(load(spark, folder).users)
     return graph.pagerank(vertices, edges).select(F.col("id").alias("user_id"), "rank")
 
@@ -307,5 +361,6 @@ def useful_review_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_review_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: businesses, their current reviews and mean review stars."""
     t = load(spark, folder)
     return analytics.category_review_totals(t.business, t.review)
