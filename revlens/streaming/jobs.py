@@ -13,6 +13,7 @@ from revlens.streaming.common import table_stream
 
 
 def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review once, as first delivered, from the review feed read as a stream."""
     base = run_dir(spark, "stream-dedupe")
     q = dedupe.start(table_stream(spark, folder, "review"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
@@ -20,6 +21,7 @@ def stream_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_business_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-business review totals kept as the review feed streams in."""
     base = run_dir(spark, "stream-totals")
     q = totals.start(table_stream(spark, folder, "review"), f"{base}/tables", f"{base}/checkpoint")
     q.awaitTermination()
@@ -27,6 +29,7 @@ def stream_business_totals_upsert(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_review_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and stars per business and day, counting rows up to 48 hours late."""
     base = run_dir(spark, "stream-daily")
     q = daily.start(table_stream(spark, folder, "review"), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
@@ -34,6 +37,7 @@ def stream_review_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-dataset loaded, quarantined and blank lines of a streamed line ingest."""
     base = run_dir(spark, "stream-landing")
     q = landing.start(table_stream(spark, folder, "raw_lines"), f"{base}/tables", f"{base}/checkpoint")
     q.awaitTermination()
