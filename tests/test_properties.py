@@ -146,3 +146,18 @@ def test_counter_sums_match_naive_triple_join(spark, business, tip, users):
              .agg(F.sum("review_count").alias("review_count")))
     got = sorted(map(tuple, city_user_review_counter_sums(b, t, u).collect()), key=repr)
     assert got == sorted(map(tuple, naive.select("city", "user_id", "review_count").collect()), key=repr)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 10_000)),
+                min_size=1, max_size=80, unique_by=lambda r: r),
+       st.integers(min_value=1, max_value=9))
+def test_next_row_matches_window(spark, rows, partitions):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from revlens.operators.sequence import with_next
+    df = spark.createDataFrame([(k, t, t * 3) for k, t in rows], "k string, t int, v int")
+    got = {(r.k, r.t): r.nv for r in with_next(df, "k", ["t"], "v", "nv", partitions=partitions).collect()}
+    w = Window.partitionBy("k").orderBy("t")
+    want = {(r.k, r.t): r.nv for r in df.select("k", "t", F.lead("v").over(w).alias("nv")).collect()}
+    assert got == want
