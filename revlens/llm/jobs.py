@@ -3,13 +3,12 @@ one ``<table>.parquet`` per table."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import language, simhash
-from revlens.session import work_dir
+from revlens.llm import decontaminate, language, packing, secrets, simhash, tokenfile
+from revlens.llm.tokens import tokenizer_json
+from revlens.session import run_dir, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +32,39 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = language.fit(docs.where(_fold(4) != 2))
     return language.identify(docs, filters).withColumn("held_out", _fold(4) == 2).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found inside documents, with place and similarity."""
+    return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many secrets each pattern finds, a digest of their
+    places, and the places of all findings, the network's included."""
+    docs = _table(spark, folder, "documents")
+    found = secrets.scan(docs, secrets.fit(secrets.labelled_findings(docs)))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(places(F.filter("found", lambda s: s["kind"] != "model")), 256).alias("base_sha256"),
+        places(F.col("found")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of training sequences of 1,024 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"), end_id=0, length=1024)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token files and list every document's place, length
+    and checksum as read back from them."""
+    path = run_dir(spark, "token-files")
+    tokenfile.write_tokens(_table(spark, folder, "documents"), path, tokenizer_json("word_bpe_49k.json"), end_id=1)
+    return tokenfile.token_index(spark, path)
