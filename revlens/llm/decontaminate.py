@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.textcols import Words, text_slices
+from revlens.llm.textcols import Words, keep_texts, text_slices
 
 SHINGLE = 5
 # Texts of similarity 0.8 differ in about 10 of 64 bits, with a deviation of 3.
@@ -156,14 +156,10 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     for index in _indexes(benchmark, chunk_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = np.ones(batch.num_rows, bool)
-                done = 0
-                for part in text_slices(iter([batch]), "text"):
-                    keep[[done + r[0] for r in shared.value.matches(part["text"], similarity)]] = False
-                    done += part.num_rows
-                yield batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(run, docs.schema)
+        def clean(texts: pa.Array, shared=shared) -> np.ndarray:
+            keep = np.ones(len(texts), bool)
+            keep[[r[0] for r in shared.value.matches(texts, similarity)]] = False
+            return keep
+
+        docs = keep_texts(docs, clean)
     return docs

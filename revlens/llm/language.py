@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.samples import per_label_sample
-from revlens.llm.textcols import Words, text_bytes, text_slices
+from revlens.llm.textcols import Words, keep_texts, text_bytes, text_slices
 
 UNDETERMINED = "und"
 NGRAM = 4
@@ -113,6 +113,15 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return found
 
 
+def _decide(filters: LanguageFilters | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(language, score) of every text."""
+    if filters is None:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    letters, found = _has_letter(texts), shares(filters, texts)
+    names = np.array(filters.languages, object)[found.argmax(axis=1)]
+    return np.where(letters, names, UNDETERMINED), np.where(letters, found.max(axis=1), 0.0)
+
+
 def identify(docs: DataFrame, filters: LanguageFilters | None) -> DataFrame:
     """doc_id, lang_pred, score for every row of ``docs`` (doc_id, text).
 
@@ -125,17 +134,21 @@ def identify(docs: DataFrame, filters: LanguageFilters | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for part in text_slices(batches, "text", 1 << 20):
-            texts = part.column(1)
-            letters = _has_letter(texts) & (known is not None)
-            found = shares(known, texts) if known else np.zeros((len(texts), 1))
-            names = np.array(known.languages if known else (UNDETERMINED,), object)
-            yield pa.RecordBatch.from_arrays([
-                part.column(0),
-                pa.array(np.where(letters, names[found.argmax(axis=1)], UNDETERMINED), pa.string()),
-                pa.array(np.where(letters, found.max(axis=1), 0.0)),
-            ], names=["doc_id", "lang_pred", "score"])
+            names, scores = _decide(shared.value, part.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id long, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least_score: float = 0.2) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in one of
+    the learned languages: it has letters, and at least ``least_score`` of its
+    n-grams are typical of one language. Without learned languages all rows
+    with a text stay."""
+    if filters is None:
+        return docs.where(F.col("text").isNotNull())
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    return keep_texts(docs, lambda texts: _decide(shared.value, texts)[1] >= least_score)

@@ -142,3 +142,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     of_print = named.join(groups, "component").select("fp", "component_id")
     return prints.join(of_print, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs``, with all their columns, without near-duplicates: of every
+    group the document with the least doc_id stays, once if its row repeats.
+    Rows without a doc_id cannot be told apart by it, so they all stay."""
+    kept = near_duplicates(docs, shingle, max_distance).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))

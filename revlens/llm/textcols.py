@@ -7,11 +7,12 @@ once; memory stays bounded because batches are cut by bytes first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 
@@ -62,6 +63,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             start = stop
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for whose ``text`` the
+    vectorised test ``keep`` holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [keep(part["text"]) for part in text_slices(iter([batch]), "text")]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a large_string column without nulls."""
     _, offsets, data = texts.buffers()
