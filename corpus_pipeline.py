@@ -8,6 +8,7 @@ training sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.llm import decontaminate, language, packing, secrets, simhash
 from revlens.llm.stored import stored
@@ -34,7 +35,8 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Black out secrets; the documents stay."""
-    return secrets.redact(docs, secrets.fit(secrets.labelled_findings(docs)))
+    clean = secrets.redact(docs, secrets.fit(secrets.labelled_findings(docs)))
+    return clean.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text")).cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
