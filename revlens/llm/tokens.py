@@ -1,7 +1,7 @@
 """Token ids of whole texts, with every distinct word encoded once.
 
-The tokenizers used here first cut a text at white space, so the ids of a text
-are the ids of its words, one after the other. Encoding each distinct word
+The byte-level tokenizers used here first cut a text at white space, so the ids
+of a text are the ids of its words, one after the other. Encoding each distinct word
 once and looking up the rest is many times faster than encoding texts.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,22 @@ from revlens.llm.textcols import text_bytes
 _UNUSUAL = np.zeros(256, bool)
 _UNUSUAL[[9, 11, 12, 13, 28, 29, 30, 31, 60, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 _ODD_SPACE = re.compile(r"[^\S \n]")
-_JOIN = 400
+# A stop after a letter always begins a new piece: any ASCII letter, or one of
+# the accented letters that UTF-8 writes as 0xC3 and a second byte.
+_STOP, _LETTER = np.zeros((2, 256), bool)
+_STOP[[33, 44, 46]] = True
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+
+
+def _byte_names() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each
+    byte: itself where it is printable in Latin-1, else the next from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(rest)) for b in range(256)}
+
+
+_BYTE_NAMES = _byte_names()
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -36,6 +52,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.keep = Tokenizer.from_str(definition), keep
+        # What a piece keeps of the space before its word.
+        self.lead = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
@@ -47,25 +65,20 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[str]) -> None:
-        """Add ids of new words. Words that begin with white space and end
-        without it keep their ids in any company, so many share one call."""
-        ids, sizes = [], []
-        joined = [w for w in words if w[0] in " \n" and w[-1] not in " \n"]
-        for i in range(0, len(joined), _JOIN):
-            some = joined[i:i + _JOIN]
-            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-            ends = np.cumsum([len(w) for w in some])
-            sizes.append(np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(some)))
-            ids.append(np.array(found.ids, np.uint32))
-        alone = [w for w in words if not (w[0] in " \n" and w[-1] not in " \n")]
-        for w in alone:
-            ids.append(np.array(self._ids(w), np.uint32))
-            sizes.append([len(ids[-1])])
-        for w in [*joined, *alone]:
+        """Add the ids of new words. The tokenizer takes a run of letters as
+        one piece, so plain words go straight to its merges."""
+        plain = [w for w in words if w[0] == " " and w[1:].isalpha()]
+        others = [w for w in words if not (w[0] == " " and w[1:].isalpha())]
+        text = "".join(plain)
+        if plain and self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        pieces = text.encode().decode("latin-1").translate(_BYTE_NAMES).split(_BYTE_NAMES[32])[1:]
+        merge = self.tokenizer.model.tokenize
+        ids = [[t.id for t in merge(self.lead + p)] for p in pieces] + [self._ids(w) for w in others]
+        for w in [*plain, *others]:
             self.known[w] = len(self.known)
-        self.pool = np.concatenate([self.pool, *ids])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of a large_string column without nulls: text i has
@@ -81,6 +94,7 @@ class WordEncoder:
         begins = space.copy()
         begins[1:] &= ~space[:-1]
         begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+        begins[2:] |= _STOP[raw[2:]] & (_LETTER[raw[1:-1]] | (raw[:-2] == 0xC3) & (raw[1:-1] != 0x97) & (raw[1:-1] != 0xB7))
         cuts = np.append(np.flatnonzero(begins), len(raw))
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw)).dictionary_encode()
         distinct = words.dictionary.to_pylist()
