@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, language, packing, secrets, simhash, tokenfile
+from revlens.llm import decontaminate, language, packing, secrets, simhash, tokenfile, toxicity, vectors
 from revlens.llm.tokens import tokenizer_json
 from revlens.session import run_dir, work_dir
 
@@ -68,3 +68,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     tokenfile.write_tokens(_table(spark, folder, "documents"), path, tokenizer_json("word_bpe_49k.json"), end_id=1)
     return tokenfile.token_index(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all."""
+    return vectors.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four folds of five."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    network = toxicity.fit(docs, labels.where(_fold(5) != 0).select("doc_id", "toxic"))
+    return toxicity.score(docs, network).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -84,17 +84,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a slice of texts: runs of bytes other than ASCII white
-    space, with A-Z lower-cased.
+    """The words of a slice of texts: runs of bytes other than ``separators``
+    (ASCII white space by default), with A-Z lower-cased.
 
     data        the words' bytes, each followed by one space
     start, end  where each word lies in ``data``
     first       index of each text's first word; one more entry ends the last
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, separators: np.ndarray = _SPACE):
         raw, offsets = text_bytes(texts)
-        space = _SPACE[raw]
+        space = separators[raw]
         begins = ~space
         begins[1:] &= space[:-1]
         heads = offsets[:-1][offsets[:-1] < offsets[1:]]
