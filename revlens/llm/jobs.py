@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontaminate, language, packing, secrets, simhash, tokenfile, toxicity, vectors
+from revlens.llm import (
+    decontaminate,
+    language,
+    packing,
+    passages,
+    secrets,
+    simhash,
+    suffixes,
+    tokenfile,
+    toxicity,
+    vectors,
+)
 from revlens.llm.tokens import tokenizer_json
 from revlens.session import run_dir, work_dir
 
@@ -81,3 +92,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     network = toxicity.fit(docs, labels.where(_fold(5) != 0).select("doc_id", "toxic"))
     return toxicity.score(docs, network).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share nearly word for word."""
+    return passages.similar_passages(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share word for word."""
+    return suffixes.repeated_passages(_table(spark, folder, "documents"))
