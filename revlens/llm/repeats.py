@@ -44,16 +44,17 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(slide(np.concatenate([around, least, around]), np.maximum) == values)
 
 
-def neighbour_links(rows: DataFrame, order: list[str]) -> DataFrame:
-    """a, a_place, b, b_place: each row of ``rows`` (value, doc, place and the
-    other ``order`` columns) linked to the nearest row before it in sorted order
-    that has the same value and another doc.
+def neighbour_links(rows: DataFrame, minor_bits: int = 0) -> DataFrame:
+    """a, a_place, b, b_place: each row of ``rows`` (value, doc, place) linked
+    to the nearest row before it in sorted order that has the same value and
+    another doc. The last ``minor_bits`` of a value order rows but don't tell
+    values apart.
 
     The table is sorted by range over all columns, so that a value shared by
     very many documents spreads over tasks; each task links its own stretch,
     and the stretches' ends are linked in a table of two rows a task.
     """
-    order = ["value", *order, "doc", "place"]
+    order = ["value", "doc", "place"]
 
     def link(value: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """For each row, the last row of the document before it, or -1."""
@@ -70,7 +71,7 @@ def neighbour_links(rows: DataFrame, order: list[str]) -> DataFrame:
                 continue
             fresh = np.stack([batch[c].to_numpy() for c in ("value", "doc", "place")])
             some = np.concatenate([tail, fresh], axis=1)
-            before = link(some[0], some[1])
+            before = link(some[0] >> minor_bits, some[1])
             at = np.flatnonzero(before >= 0)
             at = at[at >= tail.shape[1]]
             a, b = some[:, before[at]], some[:, at]
@@ -89,7 +90,8 @@ def neighbour_links(rows: DataFrame, order: list[str]) -> DataFrame:
         F.lag("a_place").over(ahead).alias("a_place"), "b", "b_place", (F.col("edge") % 2).alias("side"))
     columns = ["a", "a_place", "b", "b_place"]
     return made.where("edge < 0").select(columns).unionByName(
-        seams.where("side = 0 and value = before and a <> b").select(columns))
+        seams.where(
+            (F.col("side") == 0) & (F.shiftright("value", minor_bits) == F.shiftright("before", minor_bits)) & (F.col("a") != F.col("b"))).select(columns))
 
 
 def _linked(edge: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -131,16 +133,17 @@ def compare(docs: DataFrame, links: DataFrame, regions: Regions, matches: Matche
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             words = Words(part["text"])
-            hashes, rows = words.shingle_hashes(SHINGLE).view(np.int64), []
+            # Half a hash tells the shingles of two stretches apart.
+            hashes, rows = (words.shingle_hashes(SHINGLE) >> np.uint64(32)).astype(np.uint32).view(np.int32), []
             for i, (doc, doc_id, lows, highs) in enumerate(zip(*(part[c].to_pylist() for c in ("doc", "doc_id", "low", "high")), strict=True)):
                 first, last = int(words.first[i]), int(words.first[i + 1]) - SHINGLE + 1
                 rows += [(doc, doc_id, lo, hi, hashes[first + max(lo, 0):min(first + hi, last)]) for lo, hi in zip(lows, highs, strict=True)]
             fields = list(zip(*rows, strict=True)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in fields[:4]), pa.array(fields[4], pa.list_(pa.int64()))],
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in fields[:4]), pa.array(fields[4], pa.list_(pa.int32()))],
                                              names=["doc", "doc_id", "low", "high", "hashes"])
 
-    fetched = stored(keyed(docs).join(wanted, "doc").select("doc", "doc_id", "text", "low", "high").mapInArrow(
-        fetch, "doc long, doc_id long, low long, high long, hashes array<long>").dropDuplicates(["doc", "low", "high"]), "repeat-words")
+    fetched = stored(keyed(docs).join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "doc_id", "text", "low", "high").mapInArrow(
+        fetch, "doc long, doc_id long, low long, high long, hashes array<int>"), "repeat-words")
 
     def side(name: str) -> DataFrame:
         return fetched.select(F.col("doc").alias(name), F.col("low").alias(f"{name}_from"), F.col("high").alias(f"{name}_to"),

@@ -20,6 +20,8 @@ from revlens.llm.repeats import SHINGLE, compare, keyed, neighbour_links, window
 from revlens.llm.stored import stored
 from revlens.llm.textcols import Words, text_slices
 
+_MINOR = 16
+
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Passages of at least ``least_words`` words that two documents share word
@@ -47,13 +49,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
             at = window_minima(hashes, window)
             at = at[words.shingle_starts(prefix)[at]]
             text = words.text_of()[at]
-            longer = np.where(words.shingle_starts(2 * prefix), words.shingle_hashes(2 * prefix), np.uint64(0))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(words.shingle_hashes(prefix)[at].view(np.int64)), pa.array(longer[at].view(np.int64)),
-                part["doc"].take(pa.array(text)), pa.array(at - words.first[text]),
-            ], names=["value", "longer", "doc", "place"])
+            # Suffixes are ordered by their first words, then by twice as many.
+            longer = np.where(words.shingle_starts(2 * prefix), words.shingle_hashes(2 * prefix), np.uint64(0))[at]
+            value = words.shingle_hashes(prefix)[at] & ~np.uint64((1 << _MINOR) - 1) | longer >> np.uint64(64 - _MINOR)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(value.view(np.int64)), part["doc"].take(pa.array(text)), pa.array(at - words.first[text])],
+                names=["value", "doc", "place"])
 
-    kept = stored(keyed(docs).select("doc", "text").mapInArrow(suffixes, "value long, longer long, doc long, place long"), "suffixes")
+    kept = stored(keyed(docs).select("doc", "text").mapInArrow(suffixes, "value long, doc long, place long"), "suffixes")
     reach = prefix + window
 
     def regions(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -73,4 +76,4 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], x[:n] == y[:n], [False]]).astype(np.int8)))
         return [(s, e, s, e, 1.0) for s, e in edges.reshape(-1, 2).tolist() if e - s + SHINGLE - 1 >= least_words]
 
-    return compare(docs, neighbour_links(kept, ["longer"]), regions, matches)
+    return compare(docs, neighbour_links(kept, _MINOR), regions, matches)
