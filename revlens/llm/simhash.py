@@ -75,15 +75,12 @@ def _distance(a: str, b: str) -> Column:
 
 
 def _segment_variants(prints: DataFrame, max_distance: int) -> DataFrame:
-    """fp, segment, left_out, rest: every segment with one bit left out."""
+    """fp, variant, rest: every segment with one bit left out."""
     segments = max_distance // 2 + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
-    variants = [
-        F.struct(F.lit(64 * i + bit).alias("variant"),
-                 F.col("fp").bitwiseAND(F.lit(_signed(((1 << high) - (1 << low)) & ~(1 << bit)))).alias("rest"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False)) for bit in range(low, high)
-    ]
-    return prints.select("fp", F.explode(F.array(*variants)).alias("v")).select("fp", "v.variant", "v.rest")
+    masks = [_signed(((1 << high) - (1 << low)) & ~(1 << bit)) for low, high in zip(edges, edges[1:], strict=False) for bit in range(low, high)]
+    return prints.select("fp", F.posexplode(F.array(*map(F.lit, masks))).alias("variant", "mask")).select(
+        "fp", "variant", F.col("fp").bitwiseAND(F.col("mask")).alias("rest"))
 
 
 def _signed(x: int) -> int:
@@ -97,9 +94,9 @@ def _crowd_links(prints: DataFrame, max_distance: int) -> DataFrame:
     bits differ by at most i + j; each value links its members to the one with
     the fewest flips wherever that bound holds."""
     reach = (max_distance + 1) // 2
-    flips = [F.struct(F.lit(n).alias("flips"), F.col("fp").bitwiseXOR(F.lit(_signed(sum(1 << b for b in bits)))).alias("at"))
-             for n in range(reach + 1) for bits in combinations(range(BITS), n)]
-    near = prints.select("fp", F.explode(F.array(*flips)).alias("v")).select("fp", "v.flips", "v.at")
+    flips = [_signed(sum(1 << b for b in bits)) for n in range(reach + 1) for bits in combinations(range(BITS), n)]
+    near = prints.select("fp", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
+        "fp", F.bit_count("flip").alias("flips"), F.col("fp").bitwiseXOR(F.col("flip")).alias("at"))
     centre = near.groupBy("at").agg(F.min(F.struct("flips", "fp")).alias("c"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
         near.join(centre, "at")

@@ -210,7 +210,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.
                     pa.array(np.concatenate([s for _, s in found])),
                 ], names=["query_id", "row", "vec_id", "score"])
 
-    pairs = blocks(visiting, asked, QUERY_ROWS, "q").join(blocks(filed, sizes, BLOCK_ROWS, "v"), "leaf").drop("leaf", "q_block", "v_block")
+    pairs = blocks(visiting, asked, QUERY_ROWS, "q").join(blocks(filed, sizes, BLOCK_ROWS, "v").hint("merge"), "leaf").drop("leaf", "q_block", "v_block")
     best = Window.partitionBy("query_id", "row").orderBy(F.desc("score"), "vec_id")
     return pairs.mapInArrow(compare, "query_id long, row long, vec_id long, score double").withColumn(
         "rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
