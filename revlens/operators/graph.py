@@ -94,4 +94,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         ).checkpoint()
         if i % check_every == 0 and ranks.agg(F.max("delta")).first()[0] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} rounds")
     return ranks.select("id", "rank")

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import work_dir
+
 
 def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
               partitions: int | None = None) -> DataFrame:
@@ -24,7 +26,10 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, out: st
     within a key."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    work_dir(spark)
+    # Range boundaries come from a sample; the checkpoint fixes one choice of
+    # them for both uses below.
+    ordered = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part", key).orderBy(*order)
     staged = ordered.withColumn(out, F.lead(value).over(local)).withColumn(
         "_last", F.lead(F.lit(1)).over(local).isNull()

@@ -11,9 +11,7 @@ replaying the feed in any order, or twice, gives the same table.
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +78,11 @@ def _applied(target: str, version: str) -> int:
 def apply_updates(spark: SparkSession, target: str, business: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge the feed into the stored table under ``target`` and return it.
 
-    Each run reads the newest complete version, applies only changes beyond
-    the highest change_id it recorded, and writes a new version whose marker
-    records the new highest change_id. A stopped run leaves no marker and is
-    ignored, so the next run resumes from the last complete version and no
-    change is applied twice. Nothing is deleted.
+    Each run merges ``updates`` into the newest complete version and writes a
+    new one, whose marker records the highest change_id seen. A change that was
+    merged before changes nothing, so a feed may be replayed, and a change that
+    comes late, with a lower change_id than others, still counts. A stopped run
+    leaves no marker and is ignored. Nothing is deleted.
     """
     target = target.rstrip("/")
     done = _versions(target)
@@ -92,19 +90,16 @@ def apply_updates(spark: SparkSession, target: str, business: DataFrame, updates
         last = done[-1]
         state = spark.read.parquet(f"{target}/{last}/state")
         watermark = _applied(target, last)
-        new = updates.where(F.col("change_id") > watermark)
     else:
         state = base_state(business)
-        watermark = None
-        new = updates
+        watermark = -1
     # One number reaches the driver.
-    top = new.agg(F.max("change_id")).first()[0]
+    top = updates.agg(F.max("change_id")).first()[0]
     if top is None and done:
         return visible(state)
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-    version = f"{target}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
-    merge_state(state, new).write.parquet(f"{version}/state")
-    applied = top if top is not None else (watermark if watermark is not None else -1)
+    version = fs.next_version(target, VERSION_PREFIX)
+    merge_state(state, updates).write.parquet(f"{version}/state")
+    applied = max(watermark, -1 if top is None else top)
     fs.write_text(f"{version}/{MARKER}", json.dumps({"max_change_id": int(applied)}))
     return visible(spark.read.parquet(f"{version}/state"))
 

@@ -18,11 +18,9 @@ target and only regular files are ever read.
 from __future__ import annotations
 
 import bz2
-import datetime as _dt
 import gzip
 import lzma
 import tarfile
-import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -115,12 +113,26 @@ def _decompressed(f):
     return None
 
 
+class _Member(tarfile.TarInfo):
+    """A member header. Python takes a missing end marker or a damaged later
+    header for the end of an archive; here both are errors."""
+
+    @classmethod
+    def fromtarfile(cls, tar):
+        try:
+            return super().fromtarfile(tar)
+        except tarfile.EOFHeaderError:
+            raise
+        except tarfile.HeaderError as e:
+            raise tarfile.ReadError(f"no valid header or end marker at byte {tar.offset}: {e}") from e
+
+
 def _open_tar(path: str, f):
     """(tar, stream): a seekable tar for plain archives (stream None), or a
     sequential one over the decompressed stream."""
     stream = _decompressed(f)
     try:
-        tar = tarfile.open(fileobj=f, mode="r:") if stream is None else tarfile.open(fileobj=stream, mode="r|")
+        tar = tarfile.open(fileobj=f, mode="r:", tarinfo=_Member) if stream is None else tarfile.open(fileobj=stream, mode="r|", tarinfo=_Member)
     except (tarfile.TarError, EOFError, OSError) as e:
         raise ArchiveError(f"unreadable archive {path}: {e}") from e
     return tar, stream
@@ -229,7 +241,9 @@ def _range_lines(f, data_offset: int, size: int, start: int, end: int, chunk: in
 
 
 def _decode(raw: bytes) -> str:
-    return raw.decode("utf-8", errors="replace")
+    """The line as text. Bytes that aren't UTF-8 are written as \\xNN, which
+    keeps them and makes the line invalid JSON, so that it is quarantined."""
+    return raw.decode("utf-8", errors="backslashreplace")
 
 
 def _ranges_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -353,19 +367,17 @@ def land_datasets(spark: SparkSession, archives: str | Sequence[str], target: st
     The landing is ``target/run=<id>/dataset=<name>/`` in Parquet, holding
     archive, member, byte_offset and line. Spark's ``_SUCCESS`` marker is
     written after all data, so a completed landing is recognised and never
-    redone. Unfinished runs (no marker) make the call raise unless
-    ``overwrite`` is set, which lands a fresh run beside them. Nothing is
+    redone. A target with anything else in it, such as an unfinished run, makes
+    the call raise unless ``overwrite`` is set, which lands a run beside it. Nothing is
     deleted.
     """
     target = target.rstrip("/")
     done = completed_runs(target)
     if done:
         return f"{target}/{done[-1]}"
-    unfinished = [d for d in fs.subdirs(target) if d.startswith(RUN_PREFIX)]
-    if (unfinished or (fs.exists(target) and not fs.is_dir(target))) and not overwrite:
-        raise ArchiveError(f"{target} holds an unfinished landing; pass overwrite=True to land again")
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-    run = f"{target}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    if not fs.is_empty(target) and not overwrite:
+        raise ArchiveError(f"{target} holds other data or an unfinished landing; pass overwrite=True to land beside it")
+    run = fs.next_version(target, RUN_PREFIX)
     lines = archive_lines(spark, archives, split_bytes)
     lines.select("archive", "member", "byte_offset", "line", "dataset").write.partitionBy("dataset").parquet(run)
     return run

@@ -4,6 +4,8 @@ archive bytes inside tasks; bulk data always goes through Spark."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyarrow import fs as pafs
 
 
@@ -38,6 +40,23 @@ def subdirs(path: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
 
 
+def is_empty(path: str) -> bool:
+    """Whether ``path`` is absent or a folder without entries."""
+    fs, p = resolve(path)
+    kind = fs.get_file_info(p).type
+    return kind == pafs.FileType.NotFound or (
+        kind == pafs.FileType.Directory and not fs.get_file_info(pafs.FileSelector(p, recursive=False)))
+
+
+def next_version(base: str, prefix: str) -> str:
+    """A new folder name under ``base`` that sorts after all others with
+    ``prefix``: a growing number, and a random part that keeps two runs at the
+    same time apart."""
+    taken = [d[len(prefix):].split("-")[0] for d in subdirs(base) if d.startswith(prefix)]
+    number = max((int(t) for t in taken if t.isdigit()), default=0) + 1
+    return f"{base.rstrip('/')}/{prefix}{number:014d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_text(path: str, text: str) -> None:
     fs, p = resolve(path)
     parent = p.rsplit("/", 1)[0]

@@ -1,6 +1,6 @@
 """Whole ingest: landed JSON lines of the five datasets into typed tables.
 
-Each run writes a new immutable version ``target/version=<stamp>-<id>/``:
+Each run writes a new immutable version ``target/version=<number>-<id>/``:
 
 * ``lines/``        every line with its status (loaded, quarantined, blank),
                     partitioned by dataset -- the one parsing pass;
@@ -14,8 +14,6 @@ tables without deleting anything and a failed run is never seen.
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +56,7 @@ def ingest_typed_tables(lines: DataFrame, target: str) -> tuple[str, DataFrame]:
     typed tables under ``target``; return (version folder, per-dataset
     loaded/quarantined/blank counts)."""
     spark = lines.sparkSession
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S")
-    version = f"{target.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    version = fs.next_version(target, VERSION_PREFIX)
     classify_lines(lines).write.partitionBy("dataset").parquet(f"{version}/lines")
     staged = spark.read.parquet(f"{version}/lines")
     for name, schema in DECLARED.items():
@@ -73,5 +70,5 @@ def ingest_typed_tables(lines: DataFrame, target: str) -> tuple[str, DataFrame]:
         .select("archive", "member", "line_no", "dataset", "reason", "line")
         .write.parquet(f"{version}/quarantine")
     )
-    fs.write_text(f"{version}/{COMPLETE}", stamp + "\n")
+    fs.write_text(f"{version}/{COMPLETE}", "")
     return version, all_datasets_counts(spark, ingest_counts(staged))

@@ -22,7 +22,8 @@ from revlens.functions.names import dataset_name
 from revlens.sources.schemas import DECLARED
 
 CORRUPT = "_corrupt_record"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank(line: Column) -> Column:
@@ -30,24 +31,30 @@ def is_blank(line: Column) -> Column:
 
 
 def is_one_object(line: Column) -> Column:
-    """True when the line is exactly one JSON object."""
-    # json_array_length validates the whole text and counts top-level values
-    # without building them; it is NULL for text that is not valid JSON.
-    values = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
+    """True when the line is exactly one JSON object in strict syntax."""
+    syntax = T.StructType([T.StructField("_", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+    strict = F.from_json(line, syntax, _OPTIONS)[CORRUPT].isNull()
+
+    # These count the values of a list without building them, but stop at its
+    # end. Text that closes the list early hides the values put after it, so
+    # it cannot give both counts.
+    def values(after: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, F.lit(after)))
+
     starts = F.regexp_replace(line, r"^\s+", "").startswith("{")
-    return F.coalesce(starts & (values == 1), F.lit(False))
+    return F.coalesce(starts & strict & (values(",1]") == 2) & (values(",1,1]") == 3), F.lit(False))
 
 
 def parse_record(line: Column, schema: T.StructType) -> Column:
     """A struct of the declared fields plus ``_malformed`` and ``_mismatch``."""
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(line, with_corrupt, _OPTIONS)
     well_formed = is_one_object(line)
-    fields = [F.when(well_formed, parsed[f.name]).alias(f.name) for f in schema.fields]
+    # One guarded expression, so that Spark parses the line once for all fields.
+    parsed = F.when(well_formed, F.from_json(line, with_corrupt, _OPTIONS))
     return F.struct(
-        *fields,
+        *[parsed[f.name].alias(f.name) for f in schema.fields],
         (~well_formed).alias("_malformed"),
-        (well_formed & parsed[CORRUPT].isNotNull()).alias("_mismatch"),
+        parsed[CORRUPT].isNotNull().alias("_mismatch"),
     )
 
 

@@ -25,6 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from revlens.functions.dates import timestamp_of_text
 
 LATE_HOURS = 48
+# How far files may arrive out of the order of their ``ingested_at``. Rows are
+# never dropped within it; windows stay in the state that much longer.
+ARRIVAL_DISORDER = "31 days"
 OUTPUT = T.StructType([
     T.StructField("business_id", T.StringType()), T.StructField("day", T.StringType()),
     T.StructField("reviews", T.LongType()), T.StructField("stars_sum", T.LongType()),
@@ -85,8 +88,8 @@ def _window_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     return iter([])
 
 
-def daily_counts_stream(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
-    rows = counted_rows(reviews, late_hours).withWatermark("ingested_at", "0 seconds")
+def daily_counts_stream(reviews: DataFrame, late_hours: int = LATE_HOURS, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
+    rows = counted_rows(reviews, late_hours).withWatermark("ingested_at", disorder)
     return rows.groupBy("business_id", "day").applyInPandasWithState(
         _window_fn, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
