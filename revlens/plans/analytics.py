@@ -46,9 +46,10 @@ def stored_vs_actual_review_count(business: DataFrame, review: DataFrame) -> Dat
 
 def review_counts_by_city(business: DataFrame, review: DataFrame, n: int | None = 20) -> DataFrame:
     """Cities ranked by distinct reviews written for their businesses."""
-    pairs = review.where(F.col("business_id").isNotNull()).select("business_id", "review_id")
+    # Distinct first, so that redeliveries of a busy business never reach the join.
+    pairs = review.where(F.col("business_id").isNotNull()).select("business_id", "review_id").distinct()
     cities = business.select("business_id", "city").distinct()
-    # One distinct after the join removes repeats and edits together.
+    # And again by city, as an edit can move a review to another business.
     counts = (
         pairs.join(cities, "business_id")
         .select("city", "review_id").distinct()
@@ -78,7 +79,7 @@ def top_reviewers_per_city(business: DataFrame, review: DataFrame, k: int = 5) -
     """Within each city the K users with the most distinct reviews there."""
     pairs = review.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()).select(
         "business_id", "user_id", "review_id"
-    )
+    ).distinct()
     cities = business.select("business_id", "city").distinct()
     counts = (
         pairs.join(cities, "business_id")

@@ -185,7 +185,7 @@ def businesses_with_photos(business: DataFrame, photos: DataFrame, n: int | None
 def businesses_with_photos_once(business: DataFrame, photos: DataFrame, n: int | None = DEFAULT_N) -> DataFrame:
     """Each business row with at least one photo, once; look-alike rows stay
     separate rows."""
-    having = business.join(photos.select("business_id"), "business_id", "left_semi")
+    having = business.join(photos.select("business_id").distinct(), "business_id", "left_semi")
     return top_n(having.select("name", "city", "state", "stars"), order_by(PHOTOS_ORDER), n)
 
 
@@ -293,6 +293,18 @@ def report_suite_from_landing(spark, landing_target: str, reports: Sequence[str]
     return report_suite({d: loaded[EXPORT_NAMES[d]] for d in needed}, chosen, n)
 
 
+def report_suite_from_json(spark, folder: str, reports: Sequence[str] | None = None, n: int | None = DEFAULT_N,
+                           renames: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """The report suite over a folder of JSON-lines files, as an export
+    unpacks; ``renames`` as in ``load_json_folder``."""
+    from revlens.sources.catalog import load_json_folder
+
+    chosen = check_selection(reports)
+    needed = needed_datasets(chosen)
+    loaded = load_json_folder(spark, folder, [EXPORT_NAMES[d] for d in needed], renames=renames)
+    return report_suite({d: loaded[EXPORT_NAMES[d]] for d in needed}, chosen, n)
+
+
 # ------------------------------------------------------- reference SQL
 # What each report returns, stated as plain SQL over tables named business,
 # users, review, tip and photos (runs in DuckDB); the tests compare the

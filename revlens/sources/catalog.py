@@ -1,17 +1,16 @@
 """Finding, checking and loading the datasets of an export.
 
 Dataset files are recognised by their file name alone (see
-``revlens.functions.names``). Listing uses Spark's ``binaryFile`` source with
-only ``path`` and ``length`` selected, so file contents are never read to
-build a catalog.
+``revlens.functions.names``); file contents are never read to build a catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.names import dataset_name, is_dataset_file
 from revlens.sources import fs
@@ -33,19 +32,10 @@ def dataset_names(members: DataFrame, member_col: str = "member") -> DataFrame:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """path (relative to ``root``) and size_bytes of every file below it.
 
-    Spark's file listing skips names starting with '.' or '_', which are never
-    dataset files anyway, and empty files.
+    The store is asked itself: Spark's own listing leaves out empty files and
+    everything in folders whose names begin with '.' or '_'.
     """
-    listed = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        .load(root).select("path", "length")
-    )
-    anchor = root.rstrip("/")
-    if anchor.startswith("file:"):
-        anchor = fs.resolve(anchor)[1].rstrip("/")
-    start = F.instr(F.col("path"), anchor) + len(anchor) + 1
-    rel = F.col("path").substr(start, F.length("path"))
-    return listed.select(rel.alias("path"), F.col("length").alias("size_bytes"))
+    return spark.createDataFrame(fs.files_below(root), "path string, size_bytes long")
 
 
 def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -111,6 +101,36 @@ def load_datasets(spark: SparkSession, landing_target: str, names: Sequence[str]
     return tables
 
 
+def load_json_folder(spark: SparkSession, folder: str, names: Sequence[str] = REQUIRED,
+                     schemas: Mapping[str, T.StructType] | None = None,
+                     renames: Mapping[str, Mapping[str, str]] | None = None) -> dict[str, DataFrame]:
+    """One DataFrame per dataset name from the JSON-lines files below ``folder``.
+
+    A file belongs to the dataset named before the first dot of its file name.
+    Columns are those of ``schemas``, else the declared ones; for any other
+    dataset they are inferred from its files. ``renames`` tells, per dataset,
+    which field of the files (key) a column (value) is read from, for exports
+    that name a field differently. Missing names are all reported at once.
+    """
+    present = {r["dataset"] for r in dataset_catalog(spark, folder).select("dataset").distinct().collect()}
+    missing = [n for n in names if n not in present]
+    if missing:
+        raise MissingDatasetsError(f"missing datasets: {', '.join(missing)}")
+    tables = {}
+    for name in dict.fromkeys(names):
+        column_of = dict((renames or {}).get(name, {}))
+        source = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"{name}.*json*")
+        schema = (schemas or {}).get(name, DECLARED.get(name))
+        if schema is None:
+            table = source.json(folder)
+        else:
+            field_of = {column: field for field, column in column_of.items()}
+            written = T.StructType([T.StructField(field_of.get(f.name, f.name), f.dataType) for f in schema.fields])
+            table = parse_lines(source.text(folder).select(F.col("value").alias("line")), written).select(*written.names)
+        tables[name] = table.withColumnsRenamed(column_of)
+    return tables
+
+
 def load_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """dataset, rows for loaded tables."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("dataset"), "rows") for n, df in tables.items()]

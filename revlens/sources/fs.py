@@ -40,6 +40,14 @@ def subdirs(path: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
 
 
+def files_below(path: str) -> list[tuple[str, int]]:
+    """(path relative to ``path``, bytes) of every file at any depth, hidden
+    and empty ones included."""
+    fs, p = resolve(path.rstrip("/"))
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+    return sorted((i.path[len(p):].lstrip("/"), i.size) for i in infos if i.type == pafs.FileType.File)
+
+
 def is_empty(path: str) -> bool:
     """Whether ``path`` is absent or a folder without entries."""
     fs, p = resolve(path)

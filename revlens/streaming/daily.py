@@ -106,9 +106,10 @@ def daily_counts(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     )
 
 
-def start(reviews: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start(reviews: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+          disorder: str = ARRIVAL_DISORDER) -> StreamingQuery:
     writer = (
-        daily_counts_stream(reviews).writeStream.format("parquet").outputMode("append")
+        daily_counts_stream(reviews, disorder=disorder).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,6 +1,7 @@
 """Damaged, late or oddly stored input must never be lost silently."""
 
 import io
+import pathlib
 import tarfile
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import timestamp_of_text
 from revlens.operators.sequence import with_next
+from revlens.plans import reports
 from revlens.plans.changes import apply_updates
-from revlens.sources import archive, jsonl
+from revlens.sources import archive, catalog, jsonl
 from revlens.sources.schemas import DECLARED
 from revlens.streaming.common import table_stream
 
@@ -96,3 +98,22 @@ def test_next_row_over_many_partitions(spark):
     expected = rows.withColumn("next", F.lead("id").over(Window.partitionBy("key").orderBy("at", "id")))
     digest = F.sum(F.xxhash64("key", "at", "id", "payload", F.coalesce("next", F.lit(-1))).cast("decimal(38,0)"))
     assert found.agg(digest, F.count("next")).first() == expected.agg(digest, F.count("next")).first()
+
+
+def test_reports_from_a_folder_of_json_files(spark, scratch):
+    # Invented records; this export names the sign-up date "joined".
+    files = {
+        "a/user.json": '{"user_id":"u","joined":"2015-01-01 00:00:00","review_count":3}\n',
+        "a/tip.1.json": '{"user_id":"u","business_id":"b","date":"2016-01-01 00:00:00"}\n' * 2,
+        "_b/.c/tip.2.json": "", "extra.json": '{"x":1,"y":{"z":"deep"}}\n',
+    }
+    for name, text in files.items():
+        path = pathlib.Path(scratch, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    assert {r["path"] for r in catalog.dataset_catalog(spark, scratch).collect()} == set(files)
+    rows = reports.report_suite_from_json(spark, scratch, ["top_early_tippers"], renames={"user": {"joined": "member_since"}}).collect()
+    assert len(rows) == 1
+    assert catalog.load_json_folder(spark, scratch, ["extra"])["extra"].select("y.z").first()[0] == "deep"
+    with pytest.raises(catalog.MissingDatasetsError, match="photos, review"):
+        catalog.load_json_folder(spark, scratch, ["photos", "review", "tip"])

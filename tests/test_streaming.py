@@ -45,8 +45,8 @@ FILES = [
 
 def _write(folder, name, idx, rows, schema):
     table = pa.Table.from_pylist(rows, schema=schema)
-    suffix = "" if idx == 0 else f"-{idx}"
-    pq.write_table(table, os.path.join(folder, f"{name}{suffix}.parquet"))
+    os.makedirs(os.path.join(folder, f"{name}.parquet"), exist_ok=True)
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet", f"part-{idx}.parquet"))
 
 
 def _run(start_fn, stream, *args):
@@ -72,14 +72,15 @@ def test_review_streams_survive_restart(spark, scratch):
         _run(dedupe.start, s(), f"{out}/dedupe", f"{out}/ck-dedupe")
         q = totals.start(s(), f"{out}/totals", f"{out}/ck-totals", snapshot_every=2)
         q.awaitTermination()
-        _run(daily.start, s(), f"{out}/daily", f"{out}/ck-daily")
+        # These files come in the order of their arrival times.
+        daily.start(s(), f"{out}/daily", f"{out}/ck-daily", disorder="0 seconds").awaitTermination()
 
     run_all()
     _write(src, "review", 2, FILES[2], REVIEW_SCHEMA)
     run_all()  # restart from the checkpoints with one more file
     run_all()  # nothing new: no change
 
-    everything = spark.read.parquet(src)
+    everything = spark.read.parquet(f"{src}/review.parquet")
     firsts = spark.read.parquet(f"{out}/dedupe")
     assert firsts.count() == 7
     assert _rows(firsts.select("review_id", "text")) == _rows(first_arrivals(everything).select("review_id", "text"))
@@ -121,7 +122,7 @@ def test_landing_stream_applies_each_line_once(spark, scratch):
     for _ in range(2):
         _run(landing.start, table_stream(spark, src, "raw_lines", max_files_per_trigger=1), base, ck)
     got = {r.dataset: (r.loaded, r.quarantined, r.blank) for r in landing.counts(spark, base).collect()}
-    lines = spark.read.parquet(src).dropDuplicates(["archive", "member", "line_no"])
+    lines = spark.read.parquet(f"{src}/raw_lines.parquet").dropDuplicates(["archive", "member", "line_no"])
     _, want_df = batch_ingest.ingest_typed_tables(lines, os.path.join(scratch, "batch"))
     want = {r.dataset: (r.loaded, r.quarantined, r.blank) for r in want_df.collect()}
     assert got == want
@@ -166,3 +167,11 @@ def test_half_written_batch_is_ignored(spark, scratch):
     got = {r.dataset: r.loaded for r in landing.counts(spark, base).collect()}
     assert got["business"] == 2
     assert sorted(r.business_id for r in landing.table(spark, base, "business").collect()) == ["b1", "b2"]
+
+
+def test_daily_counts_take_files_in_any_order(spark, scratch):
+    for at, i in enumerate(reversed(range(3))):
+        _write(f"{scratch}/src", "review", at, FILES[i], REVIEW_SCHEMA)
+    _run(daily.start, table_stream(spark, f"{scratch}/src", "review", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck")
+    want = daily.daily_counts(spark.read.parquet(f"{scratch}/src/review.parquet"))
+    assert _rows(daily.final_counts(spark, f"{scratch}/out", f"{scratch}/ck")) == _rows(want)
