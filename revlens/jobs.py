@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, basics, changes, models, quality, reports
+from revlens.plans import analytics, basics, changes, models, quality, reports, trends
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir
 from revlens.sources import catalog, ingest, jsonl
@@ -364,3 +364,21 @@ def category_review_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: businesses, their current reviews and mean review stars."""
     t = load(spark, folder)
     return analytics.category_review_totals(t.business, t.review)
+
+
+# ------------------------------------------------------------------- trends
+def city_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and mean stars per city and month, with the change from the month before."""
+    t = load(spark, folder)
+    return trends.city_monthly_trend(t.business, t.review)
+
+
+def elite_member_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """What each elite member wrote in an elite year, against their other years."""
+    t = load(spark, folder)
+    return trends.elite_member_activity(t.users, t.review, t.tip)
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewers of each starting year who still write in later years."""
+    return trends.reviewer_retention(load(spark, folder).review)

@@ -49,6 +49,40 @@ def current_reviews(review: DataFrame) -> DataFrame:
     return pick_version(review, "review_id", REVIEW_VERSION_ORDER, latest=True)
 
 
+# Ids of this many reviews are small enough to send to every task.
+FEW_REVIEWS = 200_000
+
+
+def latest_values(review: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """review_id, ``columns`` and ``_tied`` for the last arrived, most useful
+    copies of each review. ``_tied`` is true where such copies differ in
+    ``columns``, so that only their texts can tell which one is current."""
+    kinds = F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+    newest = review.groupBy("review_id").agg(
+        F.max(F.struct("ingested_at", "useful", kinds.alias("_kind"), *[F.col(c).alias(f"_{c}") for c in columns])).alias("_v"),
+        F.max(F.struct("ingested_at", "useful", F.bitwise_not(kinds).alias("_kind"))).alias("_w"),
+    )
+    return newest.select("review_id", *[F.col(f"_v._{c}").alias(c) for c in columns],
+                         (F.col("_v._kind") != F.bitwise_not(F.col("_w._kind"))).alias("_tied"))
+
+
+def current_values(review: DataFrame, *columns: str) -> DataFrame:
+    """review_id and ``columns`` of each review's current version.
+
+    The same rows as ``current_reviews``, without moving every text: texts are
+    read only to settle the few reviews whose latest copies tie and yet differ
+    in these columns.
+    """
+    values = latest_values(review, columns).checkpoint()
+    tied = values.where("_tied").select("review_id")
+    few = tied.count()
+    settled = values.where(~F.col("_tied")).drop("_tied")
+    if not few:
+        return settled
+    copies = review.join(F.broadcast(tied) if few <= FEW_REVIEWS else tied, "review_id", "left_semi")
+    return settled.unionByName(current_reviews(copies).select("review_id", *columns))
+
+
 def first_arrivals(review: DataFrame) -> DataFrame:
     """The first arrival of each review: earliest ``ingested_at``, then the
     lowest ``useful`` and the least ``text`` (NULLs lowest)."""

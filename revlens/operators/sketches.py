@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.dedupe import current_reviews, pick_version
+from revlens.operators.dedupe import current_values, pick_version
 
 HLL_LG_K = 14
 TOP_K_TRACKED = 16384
@@ -73,7 +73,7 @@ def approx_useful_quantiles(business: DataFrame, review: DataFrame, k: int = KLL
     is kept whole, so its quantiles are exact.
     """
     states = pick_version(business.select("business_id", "review_count", "state"), "business_id", ["review_count"])
-    values = current_reviews(review).where(F.col("useful").isNotNull() & F.col("business_id").isNotNull())
+    values = current_values(review, "business_id", "useful").where(F.col("useful").isNotNull() & F.col("business_id").isNotNull())
     per_business = values.groupBy("business_id").agg(
         F.kll_sketch_agg_bigint("useful", F.lit(k)).alias("sketch"), F.count(F.lit(1)).alias("n")
     )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import is_timestamp_text, year_of_date
 from revlens.functions.text import city_key
-from revlens.operators.dedupe import current_reviews, pick_version
+from revlens.operators.dedupe import current_values, pick_version
 from revlens.operators.topn import top_n
+from revlens.plans.quality import CURRENT_REVIEWS_SQL
 from revlens.plans.reports import SIGNUP_YEAR_SQL
 
 
@@ -104,7 +105,7 @@ def business_scorecard(business: DataFrame, review: DataFrame, tip: DataFrame, p
         F.max(valid_date).alias("_date"))
     reviews = per_review.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.max("_date").alias("last_review_date"))
-    stars = current_reviews(review).where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+    stars = current_values(review, "business_id", "stars").where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.avg("stars").alias("avg_review_stars"))
     tips = tip.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
     pics = photos.where(F.col("business_id").isNotNull()).select("business_id", "photo_id").distinct() \
@@ -145,7 +146,7 @@ def user_activity_summary(users: DataFrame, review: DataFrame, tip: DataFrame) -
 
 def monthly_review_volume(review: DataFrame) -> DataFrame:
     """Per calendar month of writing: reviews, mean stars, summed useful."""
-    current = current_reviews(review).where(is_timestamp_text("date"))
+    current = current_values(review, "date", "stars", "useful").where(is_timestamp_text("date"))
     return current.groupBy(F.substring("date", 1, 7).alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),
@@ -182,7 +183,7 @@ def category_review_totals(business: DataFrame, review: DataFrame) -> DataFrame:
     Reviews are reduced to one row per business before they meet the
     (business, category) pairs, so the join carries counts, not reviews.
     """
-    per_business = current_reviews(review).where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+    per_business = current_values(review, "business_id", "stars").where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("_reviews"),
         F.sum("stars").alias("_stars"),
         F.count("stars").alias("_rated"),
@@ -240,7 +241,7 @@ def rolling_business_rating(review: DataFrame, days: int = 90) -> DataFrame:
     Reviews are first summed per business and day, so the window runs over
     at most one row per calendar day of a business, however hot it is.
     """
-    current = current_reviews(review).where(
+    current = current_values(review, "business_id", "stars", "date").where(
         F.col("business_id").isNotNull() & F.col("stars").isNotNull() & is_timestamp_text("date")
     )
     daily = current.groupBy("business_id", F.substring("date", 1, 10).alias("day")).agg(
@@ -257,16 +258,9 @@ def rolling_business_rating(review: DataFrame, days: int = 90) -> DataFrame:
 # ------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB) over the stored tables stating what each job returns;
 # the tests compare the DataFrame plans above with it.
-_CURRENT = """(
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY review_id
-      ORDER BY ingested_at DESC, useful DESC NULLS LAST, text DESC NULLS LAST,
-             user_id DESC NULLS LAST, business_id DESC NULLS LAST, stars DESC NULLS LAST,
-             funny DESC NULLS LAST, cool DESC NULLS LAST, date DESC NULLS LAST) AS _rn
-    FROM review) WHERE _rn = 1)"""
-
-_VALID_TS = ("(regexp_matches({v}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+_CURRENT = f"({CURRENT_REVIEWS_SQL})"
+
+VALID_TIMESTAMP_SQL = ("(regexp_matches({v}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
              "AND try_strptime({v}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
 
 STORED_VS_ACTUAL_REVIEW_COUNT_SQL = """
@@ -309,7 +303,7 @@ SELECT b.business_id,
   (SELECT avg(stars) FROM {_CURRENT} c WHERE c.business_id = b.business_id) AS avg_review_stars,
   (SELECT count(*) FROM tip t WHERE t.business_id = b.business_id) AS tips,
   (SELECT count(DISTINCT photo_id) FROM photos p WHERE p.business_id = b.business_id) AS photos,
-  (SELECT max(date) FROM review r WHERE r.business_id = b.business_id AND {_VALID_TS.format(v='r.date')})
+  (SELECT max(date) FROM review r WHERE r.business_id = b.business_id AND {VALID_TIMESTAMP_SQL.format(v='r.date')})
     AS last_review_date
 FROM (SELECT DISTINCT business_id FROM business) b
 """
@@ -318,8 +312,8 @@ USER_ACTIVITY_SUMMARY_SQL = f"""
 SELECT u.user_id,
   (SELECT count(DISTINCT review_id) FROM review r WHERE r.user_id = u.user_id) AS reviews,
   (SELECT count(*) FROM tip t WHERE t.user_id = u.user_id) AS tips,
-  (SELECT min(date) FROM review r WHERE r.user_id = u.user_id AND {_VALID_TS.format(v='r.date')}) AS first_review,
-  (SELECT max(date) FROM review r WHERE r.user_id = u.user_id AND {_VALID_TS.format(v='r.date')}) AS last_review
+  (SELECT min(date) FROM review r WHERE r.user_id = u.user_id AND {VALID_TIMESTAMP_SQL.format(v='r.date')}) AS first_review,
+  (SELECT max(date) FROM review r WHERE r.user_id = u.user_id AND {VALID_TIMESTAMP_SQL.format(v='r.date')}) AS last_review
 FROM (SELECT DISTINCT user_id FROM users) u
 """
 
@@ -327,7 +321,7 @@ MONTHLY_REVIEW_VOLUME_SQL = f"""
 SELECT substr(date, 1, 7) AS month, count(*) AS reviews, avg(stars) AS avg_stars,
        CAST(coalesce(sum(useful), 0) AS BIGINT) AS useful
 FROM {_CURRENT} c
-WHERE {_VALID_TS.format(v='date')}
+WHERE {VALID_TIMESTAMP_SQL.format(v='date')}
 GROUP BY 1
 """
 
@@ -370,7 +364,7 @@ ROLLING_BUSINESS_RATING_SQL = f"""
 WITH c AS (
   SELECT business_id, substr(date, 1, 10) AS day, stars
   FROM {_CURRENT} x
-  WHERE business_id IS NOT NULL AND stars IS NOT NULL AND {_VALID_TS.format(v='date')}
+  WHERE business_id IS NOT NULL AND stars IS NOT NULL AND {VALID_TIMESTAMP_SQL.format(v='date')}
 ), days AS (SELECT DISTINCT business_id, day FROM c)
 SELECT d.business_id, d.day, count(*) AS reviews_90d, avg(c.stars) AS avg_stars_90d
 FROM days d JOIN c ON c.business_id = d.business_id

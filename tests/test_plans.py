@@ -5,6 +5,8 @@ import re
 import pytest
 
 from revlens import jobs
+from revlens.operators.dedupe import latest_values
+from revlens.tables import load
 
 REPORTS = ["most_useful_reviews", "top_users_by_city", "businesses_with_photos", "top_early_tippers",
            "most_reviewed_cities"]
@@ -37,3 +39,9 @@ def test_group_rankings_limit_before_the_shuffle(spark, small):
     for name in ("top_reviewers_per_city", "top_businesses_by_state"):
         plan = _plan(getattr(jobs, name)(spark, small))
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_current_values_leave_texts_behind(spark, small):
+    plan = _plan(latest_values(load(spark, small).review, ["date", "stars", "useful"]))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas and all("text" not in s for s in schemas)

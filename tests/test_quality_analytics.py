@@ -1,9 +1,13 @@
+import datetime as dt
+
 import pytest
 
 from revlens import jobs
-from revlens.plans import analytics, quality
+from revlens.operators import dedupe
+from revlens.plans import analytics, quality, trends
+from revlens.tables import load
 
-from oracle import assert_same
+from oracle import assert_same, normalize
 
 SQL = {
     "dedupe_reviews": quality.DEDUPE_REVIEWS_SQL,
@@ -25,6 +29,9 @@ SQL = {
     "top_businesses_by_state": analytics.TOP_BUSINESSES_BY_STATE_SQL,
     "rolling_business_rating": analytics.ROLLING_BUSINESS_RATING_SQL,
     "category_review_totals": analytics.CATEGORY_REVIEW_TOTALS_SQL,
+    "city_monthly_trend": trends.CITY_MONTHLY_TREND_SQL,
+    "elite_member_activity": trends.ELITE_MEMBER_ACTIVITY_SQL,
+    "reviewer_retention": trends.REVIEWER_RETENTION_SQL,
 }
 
 
@@ -83,3 +90,22 @@ def test_quality_report_writes_quarantine(spark, odd, scratch):
     report = {r.rule: r.failing_rows for r in quality.data_quality_report(t, quarantine=f"{scratch}/q").collect()}
     written = spark.read.parquet(f"{scratch}/q/review_date_valid").count()
     assert written == report["review_date_valid"] > 0
+
+
+@pytest.mark.parametrize("few", [dedupe.FEW_REVIEWS, 0])
+def test_values_of_current_versions_need_few_texts(spark, odd, monkeypatch, few):
+    monkeypatch.setattr(dedupe, "FEW_REVIEWS", few)
+    review = load(spark, odd).review
+    columns = ["review_id", "business_id", "stars", "date", "funny"]
+    got = dedupe.current_values(review, *columns[1:])
+    assert normalize(got.collect()) == normalize(dedupe.current_reviews(review).select(columns).collect())
+
+
+def test_values_of_current_versions_where_only_texts_decide(spark):
+    at = dt.datetime(2020, 1, 1)
+    rows = [("r1", 1, "a", None, 5, at), ("r1", 1, "b", 5, None, at),   # told apart by text
+            ("r2", 1, "b", 3, 3, at), ("r2", 1, "a", 3, 3, at),         # differ in text alone
+            ("r3", 2, "a", 4, 4, at), ("r3", 1, "b", 1, 1, at)]
+    review = spark.createDataFrame(rows, "review_id string, useful long, text string, stars long, funny long, ingested_at timestamp")
+    assert sorted(map(tuple, dedupe.current_values(review, "stars", "funny").collect())) == [
+        ("r1", 5, None), ("r2", 3, 3), ("r3", 4, 4)]
