@@ -1,8 +1,9 @@
 """Near-duplicate texts: MinHash with locality-sensitive banding.
 
 Per text (a small vectorised helper): NFC form, lower case, words split at
-white space, the set of 5-word shingles, and a MinHash signature of
-``bands * rows`` values. Everything else is Spark:
+white space, the set of 5-word shingles as 64-bit hashes, and one bucket for
+each band of its MinHash signature. Texts are read and signed once; everything
+else is Spark over the signed rows:
 
 1. texts with exactly the same shingle set are grouped; each group is one
    representative, and its members pair with each other at similarity 1;
@@ -10,7 +11,7 @@ white space, the set of 5-word shingles, and a MinHash signature of
    (a pair at Jaccard 0.8 shares a band with probability above 0.999 for
    20 bands of 5 rows);
 3. every candidate is checked with its exact Jaccard similarity, computed
-   from the shingle arrays with ``array_intersect`` / ``array_union``;
+   from the hashed shingle sets with ``array_intersect`` / ``array_union``;
 4. surviving representative pairs expand to their members.
 
 Only pairs that can be near copies are ever formed: identical texts never
@@ -20,6 +21,7 @@ enter the banding step, and no pair is formed without a shared band.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,6 @@ from pyspark.sql import types as T
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS = 5
-_PRIME = (1 << 61) - 1
 _MASK = (1 << 31) - 1
 
 
@@ -53,32 +54,32 @@ def shingle_set(text: str | None, k: int = SHINGLE_WORDS) -> list[str]:
     return sorted({" ".join(words[i:i + k]) for i in range(len(words) - k + 1)})
 
 
-def minhash(shingles: list[str], a: np.ndarray, b: np.ndarray) -> list[int]:
-    """One minimum per hash function (a * h + b) mod 2^31-1 over 31-bit
-    shingle hashes."""
-    h = np.fromiter((xxhash.xxh64_intdigest(s.encode("utf-8")) & _MASK for s in shingles), dtype=np.int64,
-                    count=len(shingles))
-    values = (np.outer(a, h) + b[:, None]) % _MASK
-    return values.min(axis=1).tolist()
+SIGNED = (
+    T.StructField("set_key", T.StringType()),
+    T.StructField("shingles", T.ArrayType(T.LongType())),
+    T.StructField("buckets", T.ArrayType(T.LongType())),
+)
 
 
-SIGNED = T.StructType([
-    T.StructField("shingles", T.ArrayType(T.StringType())),
-    T.StructField("signature", T.ArrayType(T.LongType())),
-])
-
-
-def _make_signer(bands: int, rows: int, k: int):
+def _signer(bands: int, rows: int, k: int):
+    """For each text with shingles: id, a key of its shingle set, the set as
+    64-bit hashes, and one bucket per band of MinHash values."""
     a, b = _coefficients(bands * rows)
 
-    @F.pandas_udf(SIGNED)
-    def sign(texts: pd.Series) -> pd.DataFrame:
-        shingles, sigs = [], []
-        for t in texts:
-            s = shingle_set(t, k)
-            shingles.append(s)
-            sigs.append(minhash(s, a, b) if s else None)
-        return pd.DataFrame({"shingles": shingles, "signature": sigs})
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key, text in zip(batch["id"], batch["text"]):
+                found = shingle_set(text, k)
+                if not found:
+                    continue
+                hashes = np.array([xxhash.xxh64_intdigest(s.encode("utf-8")) for s in found], np.uint64)
+                low = (hashes & np.uint64(_MASK)).astype(np.int64)
+                least = ((np.outer(a, low) + b[:, None]) % _MASK).min(axis=1).reshape(bands, rows)
+                buckets = np.array([xxhash.xxh64_intdigest(v.tobytes(), band) for band, v in enumerate(least)], np.uint64)
+                whole = xxhash.xxh3_128_hexdigest("\n".join(found).encode("utf-8"))
+                out.append((key, whole, hashes.view(np.int64), buckets.view(np.int64)))
+            yield pd.DataFrame(out, columns=["id", *(f.name for f in SIGNED)])
 
     return sign
 
@@ -93,31 +94,23 @@ def jaccard(a, b):
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
                          bands: int = BANDS, rows: int = ROWS, k: int = SHINGLE_WORDS) -> DataFrame:
     """id_a < id_b pairs whose shingle sets have Jaccard >= ``threshold``:
-    ``{id}_a``, ``{id}_b``, similarity."""
-    sign = _make_signer(bands, rows, k)
-    signed = (
-        docs.select(F.col(id_col).alias("id"), sign(F.col(text_col)).alias("s"))
-        .where(F.size("s.shingles") > 0)
-        .select("id", "s.shingles", "s.signature")
-    )
+    ``{id}_a``, ``{id}_b``, similarity. Ids are unique in ``docs``."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    signed = texts.mapInPandas(_signer(bands, rows, k), T.StructType([texts.schema["id"], *SIGNED])).checkpoint()
     # 1. identical shingle sets: one representative per set.
-    groups = signed.groupBy("shingles").agg(
-        F.min("id").alias("rep"), F.first("signature").alias("signature"), F.count(F.lit(1)).alias("copies")
-    ).checkpoint()
-    members = signed.join(groups.select("shingles", "rep"), "shingles").select("id", "rep")
+    reps = signed.groupBy("set_key").agg(F.min("id").alias("rep"))
+    members = signed.select("id", "set_key").join(reps, "set_key").select("id", "rep").checkpoint()
     same = (
         members.alias("x").join(members.alias("y"), F.col("x.rep") == F.col("y.rep"))
         .where(F.col("x.id") < F.col("y.id"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.lit(1.0).alias("similarity"))
     )
     # 2. candidates: representatives sharing a band.
-    band_keys = groups.select(
-        "rep",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                 lambda i: F.xxhash64(F.slice("signature", i * rows + 1, rows)))).alias("band", "bucket"),
-    )
+    groups = signed.join(members.where("id = rep").select("id"), "id", "left_semi").select(
+        F.col("id").alias("rep"), "shingles", "buckets").checkpoint()
+    filed = groups.select("rep", F.explode("buckets").alias("bucket"))
     candidates = (
-        band_keys.alias("p").join(band_keys.alias("q"), ["band", "bucket"])
+        filed.alias("p").join(filed.alias("q"), "bucket")
         .where(F.col("p.rep") < F.col("q.rep"))
         .select(F.col("p.rep").alias("ra"), F.col("q.rep").alias("rb"))
         .distinct()
