@@ -11,6 +11,7 @@ deleted, so a half-written attempt is simply never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,21 +52,21 @@ def finish(attempt: str) -> None:
     fs.write_text(f"{attempt}/{DONE}", "")
 
 
-def finished_attempts(base: str) -> list[str]:
-    """One finished attempt folder per committed batch, in batch order."""
-    out = []
-    for bdir in fs.subdirs(base):
-        if not bdir.startswith("batch="):
-            continue
-        found = finished_attempt(base, int(bdir.split("=", 1)[1]))
-        if found:
-            out.append(found)
-    return out
+def newest_attempts(base: str) -> Iterator[tuple[int, str]]:
+    """(batch id, folder) of one finished attempt per committed batch, newest
+    first. Folders are looked into as the caller goes on, so one that stops
+    early never touches the older batches."""
+    for name in sorted(fs.subdirs(base), reverse=True):
+        if name.startswith("batch="):
+            batch_id = int(name.split("=", 1)[1])
+            found = finished_attempt(base, batch_id)
+            if found:
+                yield batch_id, found
 
 
 def read_committed(spark: SparkSession, base: str, part: str, schema) -> DataFrame:
     """Rows of ``part`` across all committed batches (empty if none)."""
-    paths = [f"{a}/{part}" for a in finished_attempts(base) if fs.exists(f"{a}/{part}")]
+    paths = [f"{a}/{part}" for _, a in newest_attempts(base) if fs.exists(f"{a}/{part}")]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -34,7 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators.dedupe import pick_version
 from revlens.sources import fs
-from revlens.streaming.common import finish, finished_attempt, finished_attempts, new_attempt
+from revlens.streaming.common import finish, finished_attempt, new_attempt, newest_attempts
 
 SNAPSHOT_EVERY = 20
 MEASURES = ("reviews", "stars_sum", "stars_n", "useful_sum", "useful_n")
@@ -104,18 +104,14 @@ def delta_stream(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _committed(base: str) -> list[tuple[int, str]]:
-    return [(int(a.split("batch=")[1].split("/")[0]), a) for a in finished_attempts(base)]
-
-
 def _read_totals(spark: SparkSession, base: str) -> DataFrame:
     """Latest row per business: the newest snapshot plus later upserts."""
-    committed = _committed(base)
-    snaps = [(b, a) for b, a in committed if fs.exists(f"{a}/snapshot")]
-    start = snaps[-1][0] if snaps else -1
-    paths = ([f"{snaps[-1][1]}/snapshot"] if snaps else []) + [
-        f"{a}/upserts" for b, a in committed if b > start and fs.exists(f"{a}/upserts")
-    ]
+    paths = []
+    for _, attempt in newest_attempts(base):
+        if fs.exists(f"{attempt}/snapshot"):
+            paths.append(f"{attempt}/snapshot")
+            break
+        paths.append(f"{attempt}/upserts")
     if not paths:
         return spark.createDataFrame([], TOTALS_SCHEMA)
     return pick_version(spark.read.schema(TOTALS_SCHEMA).parquet(*paths), "business_id", ["batch"])
