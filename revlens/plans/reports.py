@@ -294,14 +294,14 @@ def report_suite_from_landing(spark, landing_target: str, reports: Sequence[str]
 
 
 def report_suite_from_json(spark, folder: str, reports: Sequence[str] | None = None, n: int | None = DEFAULT_N,
-                           renames: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+                           renames: Mapping[str, Mapping[str, str]] | None = None, infer: bool = False) -> DataFrame:
     """The report suite over a folder of JSON-lines files, as an export
-    unpacks; ``renames`` as in ``load_json_folder``."""
+    unpacks; ``renames`` and ``infer`` as in ``load_json_folder``."""
     from revlens.sources.catalog import load_json_folder
 
     chosen = check_selection(reports)
     needed = needed_datasets(chosen)
-    loaded = load_json_folder(spark, folder, [EXPORT_NAMES[d] for d in needed], renames=renames)
+    loaded = load_json_folder(spark, folder, [EXPORT_NAMES[d] for d in needed], renames=renames, infer=infer)
     return report_suite({d: loaded[EXPORT_NAMES[d]] for d in needed}, chosen, n)
 
 

@@ -103,14 +103,17 @@ def load_datasets(spark: SparkSession, landing_target: str, names: Sequence[str]
 
 def load_json_folder(spark: SparkSession, folder: str, names: Sequence[str] = REQUIRED,
                      schemas: Mapping[str, T.StructType] | None = None,
-                     renames: Mapping[str, Mapping[str, str]] | None = None) -> dict[str, DataFrame]:
+                     renames: Mapping[str, Mapping[str, str]] | None = None, infer: bool = False) -> dict[str, DataFrame]:
     """One DataFrame per dataset name from the JSON-lines files below ``folder``.
 
     A file belongs to the dataset named before the first dot of its file name.
     Columns are those of ``schemas``, else the declared ones; for any other
-    dataset they are inferred from its files. ``renames`` tells, per dataset,
-    which field of the files (key) a column (value) is read from, for exports
-    that name a field differently. Missing names are all reported at once.
+    dataset, and with ``infer`` for all without an entry in ``schemas``, fields
+    and types are inferred from its files. An inferred dataset still has every
+    declared column; one that no line holds is null. ``renames`` tells, per
+    dataset, which field of the files (key) a column (value) is read from, for
+    exports that name a field differently; a field that no line holds is an
+    error. Missing names are all reported at once.
     """
     present = {r["dataset"] for r in dataset_catalog(spark, folder).select("dataset").distinct().collect()}
     missing = [n for n in names if n not in present]
@@ -120,13 +123,18 @@ def load_json_folder(spark: SparkSession, folder: str, names: Sequence[str] = RE
     for name in dict.fromkeys(names):
         column_of = dict((renames or {}).get(name, {}))
         source = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"{name}.*json*")
-        schema = (schemas or {}).get(name, DECLARED.get(name))
+        schema = (schemas or {}).get(name, None if infer else DECLARED.get(name))
         if schema is None:
             table = source.json(folder)
+            renamed = {column_of.get(c, c) for c in table.columns}
+            table = table.withColumns({f.name: F.lit(None).cast(f.dataType) for f in DECLARED.get(name, ()) if f.name not in renamed})
         else:
             field_of = {column: field for field, column in column_of.items()}
             written = T.StructType([T.StructField(field_of.get(f.name, f.name), f.dataType) for f in schema.fields])
             table = parse_lines(source.text(folder).select(F.col("value").alias("line")), written).select(*written.names)
+        absent = [f for f in column_of if f not in table.columns or table.where(F.col(f).isNotNull()).isEmpty()]
+        if absent:
+            raise ValueError(f"no line of {name} has a field named {', '.join(absent)}")
         tables[name] = table.withColumnsRenamed(column_of)
     return tables
 

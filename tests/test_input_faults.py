@@ -117,3 +117,10 @@ def test_reports_from_a_folder_of_json_files(spark, scratch):
     assert catalog.load_json_folder(spark, scratch, ["extra"])["extra"].select("y.z").first()[0] == "deep"
     with pytest.raises(catalog.MissingDatasetsError, match="photos, review"):
         catalog.load_json_folder(spark, scratch, ["photos", "review", "tip"])
+    users = catalog.load_json_folder(spark, scratch, ["user"], renames={"user": {"joined": "member_since"}}, infer=True)["user"]
+    assert users.select("user_id", "member_since", "review_count").first() == ("u", "2015-01-01 00:00:00", 3)
+    # No line of the tips has a compliment count or an author under another name.
+    assert catalog.load_json_folder(spark, scratch, ["tip"], infer=True)["tip"].count() == 2
+    for infer in (False, True):
+        with pytest.raises(ValueError, match="author"):
+            catalog.load_json_folder(spark, scratch, ["tip"], renames={"tip": {"author": "user_id"}}, infer=infer)
