@@ -1,7 +1,7 @@
 """Entry points: one job per question, each taking (spark, folder).
 
 ``folder`` holds the stored tables as ``<name>.parquet``. Each job loads the
-tables it needs lazily and returns a lazy DataFrame; jobs that must write
+tables it needs lazily and returns a DataFrame; jobs that must write
 (landing, ingest, merges, streams) keep their output under the shared work
 area named by ``spark.checkpoint.dir`` and return a DataFrame over it.
 """
