@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.components import component_of
@@ -74,6 +74,12 @@ def _distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """``prints`` over all shuffle partitions. They are small, so that Spark
+    would merge them into few tasks, but each row is about to become many."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def _segment_variants(prints: DataFrame, max_distance: int) -> DataFrame:
     """fp, variant, rest: every segment with one bit left out."""
     segments = max_distance // 2 + 1
@@ -95,11 +101,12 @@ def _crowd_links(prints: DataFrame, max_distance: int) -> DataFrame:
     the fewest flips wherever that bound holds."""
     reach = (max_distance + 1) // 2
     flips = [_signed(sum(1 << b for b in bits)) for n in range(reach + 1) for bits in combinations(range(BITS), n)]
-    near = prints.select("fp", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
+    near = _spread(prints).select("fp", F.explode(F.array(*map(F.lit, flips))).alias("flip")).select(
         "fp", F.bit_count("flip").alias("flips"), F.col("fp").bitwiseXOR(F.col("flip")).alias("at"))
-    centre = near.groupBy("at").agg(F.min(F.struct("flips", "fp")).alias("c"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # No more fingerprints can meet at a value than there are flips.
+    centre = F.min(F.struct("flips", "fp")).over(Window.partitionBy("at"))
     return (
-        near.join(centre, "at")
+        near.withColumn("c", centre)
         .where((F.col("c.fp") != F.col("fp")) & (F.col("flips") + F.col("c.flips") <= max_distance))
         .select(F.col("c.fp").alias("src"), F.col("fp").alias("dst")).distinct()
     )
@@ -112,12 +119,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("max_distance must lie between 0 and 6")
     if max_distance == 0:
         return prints.select(F.col("fp").alias("src"), F.col("fp").alias("dst")).limit(0)
-    variants = _segment_variants(prints, max_distance)
-    shared = variants.groupBy("variant", "rest").agg(
-        F.min("fp").alias("src"), F.max("fp").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    pairs = shared.where("n = 2").select("src", "dst").where(_distance("src", "dst") <= max_distance)
-    crowded = variants.join(shared.where("n > 2").select("variant", "rest"), ["variant", "rest"], "left_semi").select("fp").distinct()
-    return pairs.unionByName(_crowd_links(crowded.checkpoint(), max_distance)).distinct()
+    # One pass over the sorted variants tells pairs from crowds.
+    bucket = Window.partitionBy("variant", "rest").orderBy("fp")
+    before, after = F.lag("fp").over(bucket), F.lead("fp").over(bucket)
+    crowd = (before.isNotNull() & after.isNotNull()) | F.lag("fp", 2).over(bucket).isNotNull() | F.lead("fp", 2).over(bucket).isNotNull()
+    met = _segment_variants(_spread(prints), max_distance).select("fp", before.alias("before"), crowd.alias("crowd")).select(
+        "fp", "crowd", F.when(~F.col("crowd"), F.col("before")).alias("before")).where("crowd or before is not null").distinct().checkpoint()
+    pairs = met.where("not crowd").select(F.col("before").alias("src"), F.col("fp").alias("dst")).where(_distance("src", "dst") <= max_distance)
+    return pairs.unionByName(_crowd_links(met.where("crowd").select("fp"), max_distance)).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
