@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, basics, changes, models, quality, reports, trends
+from revlens.plans import analytics, basics, changes, models, publish, quality, reports, trends
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir
-from revlens.sources import catalog, ingest, jsonl
-from revlens.tables import load, require
+from revlens.sources import catalog, exports, ingest, jsonl
+from revlens.tables import DATASETS, load, require
 
 
 # ------------------------------------------------------------------ reports
@@ -382,3 +382,14 @@ def elite_member_activity(spark: SparkSession, folder: str) -> DataFrame:
 def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewers of each starting year who still write in later years."""
     return trends.reviewer_retention(load(spark, folder).review)
+
+
+# --------------------------------------------------------- nightly builds
+def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish clean copies of the five datasets and count what was set aside."""
+    return publish.publish_clean_tables(require(load(spark, folder), DATASETS), run_dir(spark, "published"))
+
+
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Records added, removed or changed from each export archive to the next."""
+    return exports.export_changes(load(spark, folder).raw_lines, run_dir(spark, "export-changes"))

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.session import run_dir
-from revlens.streaming import daily, dedupe, landing, totals
+from revlens.plans.changes import UPSERT_BUSINESS_UPDATES_SQL
+from revlens.streaming import cities, daily, dedupe, landing, totals
 from revlens.sources.jsonl import INGEST_TYPED_TABLES_SQL
 from revlens.streaming.common import table_stream
 
@@ -44,6 +45,15 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return landing.counts(spark, f"{base}/tables")
 
 
+def stream_city_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Businesses and stored review counters per city, kept while changes stream in."""
+    base = run_dir(spark, "stream-cities")
+    business = spark.read.parquet(f"{folder.rstrip('/')}/business.parquet")
+    q = cities.start(business, table_stream(spark, folder, "business_updates"), f"{base}/tables", f"{base}/checkpoint")
+    q.awaitTermination()
+    return cities.city_report(spark, f"{base}/tables")
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB) over the stored tables stating each job's final table
 # once its input is drained; the tests compare the streams with it.
@@ -96,3 +106,5 @@ FROM f GROUP BY business_id, day
 """
 
 STREAM_LANDING_INGEST_SQL = INGEST_TYPED_TABLES_SQL
+
+STREAM_CITY_REPORT_SQL = cities.city_report_sql(UPSERT_BUSINESS_UPDATES_SQL)
