@@ -77,7 +77,7 @@ def _distance(a: str, b: str) -> Column:
 def _spread(prints: DataFrame) -> DataFrame:
     """``prints`` over all shuffle partitions. They are small, so that Spark
     would merge them into few tasks, but each row is about to become many."""
-    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _segment_variants(prints: DataFrame, max_distance: int) -> DataFrame:
