@@ -136,7 +136,7 @@ def train(windows: np.ndarray, labels: np.ndarray, recall: float = 0.99, epochs:
     slope, shift = platt(net._forward(windows[held])[3], labels[held])
     fitted = SecretNetwork(net.weights, slope, shift)
     threshold = float(np.quantile(fitted.scores(windows[held[labels[held] > 0]]), 1 - recall, method="lower"))
-    return SecretNetwork(net.weights, slope, shift, max(threshold, 0.5))
+    return SecretNetwork(net.weights, slope, shift, threshold)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from revlens.llm import decontaminate, language, secrets
 
 # Invented words of three made-up languages.
@@ -68,3 +70,16 @@ def test_secrets(spark, documents):
     assert not [r for r in extra if r["doc_id"] == 2 and r["found"]]
     clean = {r["doc_id"]: r["text"] for r in secrets.redact(documents(texts), network).collect()}
     assert clean[1] == 'é [SECRET]" end' and clean[7] == texts[7] and clean[5] is None
+
+
+def test_threshold_keeps_secrets_that_look_like_other_words():
+    # Made-up tokens: of those in capitals only three in ten count as secrets.
+    rng = random.Random(6)
+    windows, labels = [], []
+    for i in range(1600):
+        token = "".join(rng.choices("QWXZ" if i % 2 else "0123456789abcdef", k=24))
+        windows.append(secrets._window(f"value {token} end", 6, 30))
+        labels.append(float(rng.random() < 0.3 if i % 2 else 1))
+    windows, labels = np.stack(windows), np.array(labels, np.float32)
+    network = secrets.train(windows, labels)
+    assert (network.scores(windows[labels > 0]) >= network.threshold).mean() >= 0.97
