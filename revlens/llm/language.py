@@ -146,9 +146,20 @@ def identify(docs: DataFrame, filters: LanguageFilters | None) -> DataFrame:
 def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least_score: float = 0.2) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is in one of
     the learned languages: it has letters, and at least ``least_score`` of its
-    n-grams are typical of one language. Without learned languages all rows
-    with a text stay."""
+    n-grams are typical of one language. Texts with letters but too short for
+    any n-gram can't be judged and stay. Without learned languages all rows with
+    a text stay."""
     if filters is None:
         return docs.where(F.col("text").isNotNull())
     shared = docs.sparkSession.sparkContext.broadcast(filters)
-    return keep_texts(docs, lambda texts: _decide(shared.value, texts)[1] >= least_score)
+
+    def keep(texts: pa.Array) -> np.ndarray:
+        names, scores = _decide(shared.value, texts)
+        kept = scores >= least_score
+        low = np.flatnonzero(~kept & (names != UNDETERMINED))
+        if len(low):
+            words = Words(texts.take(pa.array(low)))
+            kept[low] = np.diff(np.append(words.start, len(words.data))[words.first]) < NGRAM
+        return kept
+
+    return keep_texts(docs, keep)

@@ -83,3 +83,10 @@ def test_threshold_keeps_secrets_that_look_like_other_words():
     windows, labels = np.stack(windows), np.array(labels, np.float32)
     network = secrets.train(windows, labels)
     assert (network.scores(windows[labels > 0]) >= network.threshold).mean() >= 0.97
+
+
+def test_texts_too_short_to_judge_stay(spark, documents):
+    rng = random.Random(1)
+    docs = documents({i: words(rng, "aa", 30) for i in range(40)}, lang=lambda i: "aa")
+    short = documents({50: "A.", 51: " b ", 52: "1.", 53: "", 54: None, 55: "zzzz qqqq xxxx"})
+    assert {r["doc_id"] for r in language.in_known_language(short, language.fit(docs)).collect()} == {50, 51}
