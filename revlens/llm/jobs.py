@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
+    bestfit,
     decontaminate,
     language,
     packing,
@@ -73,6 +74,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), tokenizer_json("byte_bpe_50k.json"), end_id=0, length=1024)
 
 
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, uncut where they fit, in as few training sequences of
+    4,096 tokens as possible."""
+    pieces = bestfit.token_pieces(_table(spark, folder, "documents"), tokenizer_json("word_bpe_49k.json"), end_id=1, length=4096)
+    return bestfit.place(pieces, length=4096).drop("piece_id")
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files and list every document's place, length
     and checksum as read back from them."""
