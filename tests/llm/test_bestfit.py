@@ -61,19 +61,19 @@ def check(pieces, texts, length):
     return len(fill)
 
 
-def test_documents_fill_as_few_sequences_as_their_tokens_need(spark, documents):
+def test_documents_fill_as_few_sequences_as_the_bound_allows(spark, documents):
     rng = random.Random(2)
     texts = {1: None, 2: "", 3: "é ×", 4: "one two " * 900} | {i: " ".join(rng.choices(["one", "two", "three."], k=rng.randrange(1, 90))) for i in range(10, 400)}
     docs = documents(texts)
     pieces = bestfit.token_pieces(docs, tokenizer_json(NAME), end_id=1, length=128)
-    tokens = sum(r["length"] for r in pieces.select("length").collect())
-    least = -(-tokens // 128)
+    sizes = np.array([r["length"] for r in pieces.select("length").collect()])
+    least = bestfit.lower_bound(sizes, 128)
     # Partitions of few documents leave gaps; exchanges close most of them.
-    for per_partition, allowed in ((120, 1.05 * least), (100_000, least)):
+    for per_partition, allowed in ((120, 1.03 * least), (100_000, least)):
         placed = bestfit.place(pieces, 128, per_partition)
         assert check(placed.collect(), texts, 128) <= allowed
     made = {r["sequence_id"]: r["ids"] for r in bestfit.sequences(pieces, placed).collect()}
-    assert sum(map(len, made.values())) == tokens
+    assert sum(map(len, made.values())) == sizes.sum()
     first = placed.where("doc_id = 10").first()
     assert made[first["sequence_id"]][first["offset"] + first["length"] - 1] == 1
 
