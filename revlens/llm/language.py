@@ -143,12 +143,16 @@ def identify(docs: DataFrame, filters: LanguageFilters | None) -> DataFrame:
         run, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least_score: float = 0.2) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in one of
-    the learned languages: it has letters, and at least ``least_score`` of its
-    n-grams are typical of one language. Texts with letters but too short for
-    any n-gram can't be judged and stay. Without learned languages all rows with
-    a text stay."""
+def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least_score: float = 0.2, least_ngrams: int = 12) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text may be in one of
+    the learned languages.
+
+    Null texts and those without a letter go. So do texts of ``least_ngrams``
+    n-grams or more of which fewer than ``least_score`` are typical of any one
+    language; where most n-grams of a language are typical of it, so few among
+    twelve are all but impossible. Shorter texts, such as a greeting of one or
+    two words, show too little to reject them and stay. Without learned languages all rows with a text stay. Very long
+    texts are judged whole, repeated rows alike, and an empty table stays so."""
     if filters is None:
         return docs.where(F.col("text").isNotNull())
     shared = docs.sparkSession.sparkContext.broadcast(filters)
@@ -159,7 +163,7 @@ def in_known_language(docs: DataFrame, filters: LanguageFilters | None, least_sc
         low = np.flatnonzero(~kept & (names != UNDETERMINED))
         if len(low):
             words = Words(texts.take(pa.array(low)))
-            kept[low] = np.diff(np.append(words.start, len(words.data))[words.first]) < NGRAM
+            kept[low] = np.diff(np.append(words.start, len(words.data))[words.first]) < NGRAM - 1 + least_ngrams
         return kept
 
     return keep_texts(docs, keep)

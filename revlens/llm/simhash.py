@@ -32,6 +32,8 @@ from revlens.llm.components import component_of
 from revlens.llm.textcols import Words, text_slices
 
 BITS = 64
+# Hashes turned into bits at a time; the bits take 64 times the room of a byte.
+SHINGLES_AT_ONCE = 1 << 15
 
 
 def fingerprints_of(texts: pa.Array, shingle: int, seed: int = 42) -> np.ndarray:
@@ -46,15 +48,16 @@ def fingerprints_of(texts: pa.Array, shingle: int, seed: int = 42) -> np.ndarray
     begin = words.first[:-1][text] + nth
     finish = np.minimum(begin + shingle, words.first[1:][text]) - 1
     data, digest = words.data.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(data[a:b], seed) for a, b in zip(words.start[begin].tolist(), words.end[finish].tolist(), strict=True)),
-        np.uint64, len(begin))
-    out = np.zeros(len(made), np.uint64)
-    full = np.flatnonzero(made)
-    if len(full):
+    counts = np.zeros((len(made), BITS), np.int32)
+    for low in range(0, len(begin), SHINGLES_AT_ONCE):
+        part = slice(low, low + SHINGLES_AT_ONCE)
+        hashes = np.fromiter(
+            (digest(data[a:b], seed) for a, b in zip(words.start[begin[part]].tolist(), words.end[finish[part]].tolist(), strict=True)),
+            np.uint64, len(begin[part]))
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts = np.add.reduceat(bits, (np.cumsum(made) - made)[full], axis=0, dtype=np.int32)
-        out[full] = np.packbits(counts * 2 > made[full, None], axis=1, bitorder="little").view(np.uint64).ravel()
+        heads = np.flatnonzero(np.diff(text[part], prepend=-1))
+        counts[text[part][heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.int32)
+    out = np.packbits(counts * 2 > made[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
     return out
 
 

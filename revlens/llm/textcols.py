@@ -24,17 +24,26 @@ _LOWER[65:91] += 32
 # An odd base has an inverse modulo 2**64, so hashes of any stretch follow
 # from prefix sums.
 _BASE = 0x9E3779B97F4A7C15
-_powers: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+# Text is hashed in blocks of about this many bytes, so that the base's powers
+# stay few.
+HASH_BYTES = 1 << 18
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+_UP, _DOWN = (_powers(b, 2 * HASH_BYTES) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) < n:
-        size = 1 << int(n).bit_length()
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            _powers[name] = np.multiply.accumulate(factors)
-    return _powers["up"], _powers["down"]
+    """At least ``n`` powers of the base and of its inverse. Only a word longer
+    than a block needs more than those kept."""
+    if n <= len(_UP):
+        return _UP, _DOWN
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -125,14 +134,20 @@ class Words:
     def shingle_hashes(self, size: int) -> np.ndarray:
         """A 64-bit hash of the ``size`` words from each word on; entries
         whose words would reach past the end of their text mean nothing."""
-        n = len(self)
-        if not n:
-            return np.zeros(0, np.uint64)
-        up, down = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[:len(self.data)], out=sums[1:])
-        last = np.minimum(np.arange(n) + size - 1, n - 1)
-        return mix((sums[self.end[last]] - sums[self.start]) * down[self.start])
+        n, at = len(self), 0
+        out = np.zeros(n, np.uint64)
+        while at < n:
+            first = self.start[at]
+            stop = max(at + 1, int(np.searchsorted(self.start, first + HASH_BYTES)))
+            last = np.minimum(np.arange(at, stop) + size - 1, n - 1)
+            data = self.data[first:self.end[last[-1]]]
+            up, down = _power_tables(len(data) + 1)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+            begins = self.start[at:stop] - first
+            out[at:stop] = mix((sums[self.end[last] - first] - sums[begins]) * down[begins])
+            at = stop
+        return out
 
     def shingle_starts(self, size: int) -> np.ndarray:
         """Whether ``size`` words of one text begin at each word."""

@@ -22,8 +22,10 @@ def test_languages(spark, documents):
     assert all(found[i]["lang_pred"] == langs[i] for i in range(120, 240))
     assert [found[i]["lang_pred"] for i in (None, 500, 501, 503)] == ["und", "und", "und", "bb"]
     assert found[502]["lang_pred"] in SYLLABLES and all(0 <= r["score"] <= 1 for r in found.values())
-    kept = language.in_known_language(docs.unionByName(odd), filters)
-    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*range(240), 503}
+    # Too short to be judged, against a whole paragraph in no learned language.
+    short = documents({600 + i: t for i, t in enumerate(["Thanks!", "Danke", "Bonjour", "Merci !", "漢字", "A."])} | {650: "xkqz wvjk " * 30})
+    kept = language.in_known_language(docs.unionByName(odd).unionByName(short), filters)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {*range(240), 502, 503, *range(600, 606)}
     assert language.fit(docs.where("lang is null")) is None
     assert language.identify(docs.limit(0), None).count() == 0
 
