@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, basics, changes, models, publish, quality, reports, trends
+from revlens.plans import analytics, basics, changes, competitors, models, publish, quality, reports, trends
 from revlens.operators import dedupe, graph, similarity, sketches
-from revlens.session import run_dir
-from revlens.sources import catalog, exports, ingest, jsonl
-from revlens.tables import DATASETS, load, require
+from revlens.session import run_dir, work_dir
+from revlens.sources import catalog, exports, infer, ingest, jsonl
+from revlens.tables import DATASETS, load, require, stored
 
 
 # ------------------------------------------------------------------ reports
@@ -222,6 +222,12 @@ def top_reviewers_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_reviewers_per_city(t.business, t.review)
 
 
+def nearest_competitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each open business's five nearest open businesses that share a category."""
+    work_dir(spark)
+    return competitors.nearest_competitors(load(spark, folder).business)
+
+
 def business_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per business: reviews, mean stars, tips, photos, last review date."""
     t = load(spark, folder)
@@ -287,6 +293,15 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return jsonl.quarantine_bad_lines(load(spark, folder).raw_lines)
 
 
+def infer_typed_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every dataset of the landed archives with all its fields as a typed
+    table, set bad lines aside, and list the fields with the types found."""
+    lines = load(spark, folder).raw_lines
+    kinds = stored(infer.field_kinds(jsonl.with_dataset(lines).where("dataset is not null")), "field-kinds")
+    infer.load_typed(lines, kinds=kinds)
+    return infer.inferred_fields(kinds)
+
+
 def ingest_typed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed lines into a new version of typed tables under the
     work area and return the per-dataset counts."""

@@ -105,7 +105,9 @@ def business_scorecard(business: DataFrame, review: DataFrame, tip: DataFrame, p
         F.max(valid_date).alias("_date"))
     reviews = per_review.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.max("_date").alias("last_review_date"))
-    stars = current_values(review, "business_id", "stars").where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+    # A review counts for every business that one of its versions names, with
+    # the stars of its current version.
+    stars = per_review.join(current_values(review, "stars"), "review_id").groupBy("business_id").agg(
         F.avg("stars").alias("avg_review_stars"))
     tips = tip.groupBy("business_id").agg(F.count(F.lit(1)).alias("tips"))
     pics = photos.where(F.col("business_id").isNotNull()).select("business_id", "photo_id").distinct() \
@@ -300,7 +302,8 @@ SELECT city, CAST(rank AS INT) AS rank, user_id, reviews FROM ranked WHERE rank
 BUSINESS_SCORECARD_SQL = f"""
 SELECT b.business_id,
   (SELECT count(DISTINCT review_id) FROM review r WHERE r.business_id = b.business_id) AS reviews,
-  (SELECT avg(stars) FROM {_CURRENT} c WHERE c.business_id = b.business_id) AS avg_review_stars,
+  (SELECT avg(c.stars) FROM {_CURRENT} c JOIN (SELECT DISTINCT business_id, review_id FROM review) v USING (review_id)
+   WHERE v.business_id = b.business_id) AS avg_review_stars,
   (SELECT count(*) FROM tip t WHERE t.business_id = b.business_id) AS tips,
   (SELECT count(DISTINCT photo_id) FROM photos p WHERE p.business_id = b.business_id) AS photos,
   (SELECT max(date) FROM review r WHERE r.business_id = b.business_id AND {VALID_TIMESTAMP_SQL.format(v='r.date')})

@@ -6,8 +6,10 @@ Dataset files are recognised by their file name alone (see
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from revlens.sources import fs
 from revlens.sources.archive import latest_landing, read_landing
 from revlens.sources.jsonl import parse_lines
 from revlens.sources.schemas import DECLARED, REQUIRED
+from revlens.tables import stored
 
 
 class MissingDatasetsError(ValueError):
@@ -29,13 +32,37 @@ def dataset_names(members: DataFrame, member_col: str = "member") -> DataFrame:
     return distinct.select("member", is_dataset_file("member").alias("is_dataset"), dataset_name("member").alias("dataset"))
 
 
+# From this many folders on, tasks list what lies below them.
+MANY_FOLDERS = 64
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """path (relative to ``root``) and size_bytes of every file below it.
 
     The store is asked itself: Spark's own listing leaves out empty files and
-    everything in folders whose names begin with '.' or '_'.
+    everything in folders whose names begin with '.' or '_'. Only the first
+    levels are listed here, until there are folders enough to share out.
     """
-    return spark.createDataFrame(fs.files_below(root), "path string, size_bytes long")
+    root = root.rstrip("/")
+    found, folders = [], [""]
+    while 0 < len(folders) < MANY_FOLDERS:
+        below = []
+        for folder in folders:
+            files, inner = fs.entries(f"{root}/{folder}")
+            found += [(folder + name, size) for name, size in files]
+            below += [f"{folder}{name}/" for name in inner]
+        folders = below
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                rows = [(folder + path, size) for path, size in fs.files_below(f"{root}/{folder}")]
+                yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int64())],
+                                                 names=["path", "size_bytes"])
+
+    schema = "path string, size_bytes long"
+    deeper = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(max(1, len(folders) // 8)).mapInArrow(listed, schema)
+    return spark.createDataFrame(found, schema).unionByName(deeper)
 
 
 def dataset_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +100,8 @@ def load_datasets(spark: SparkSession, landing_target: str, names: Sequence[str]
     Every landed file of exactly that name belongs to the table; without
     ``merge_shards`` several files of one name are an error. Missing names
     are all reported at once. Blank lines are skipped; corrupt lines stay as
-    rows (NULL where a value could not be read).
+    rows (NULL where a value could not be read). Each dataset is parsed once,
+    into a stored table that all later plans read.
     """
     landing = latest_landing(landing_target)
     lines = read_landing(spark, landing)
@@ -97,10 +125,27 @@ def load_datasets(spark: SparkSession, landing_target: str, names: Sequence[str]
     for name in names:
         schema = DECLARED[name]
         mine = lines.where(F.col("dataset") == name).select("line")
-        tables[name] = parse_lines(mine, schema).select(*[f.name for f in schema.fields])
+        tables[name] = stored(parse_lines(mine, schema).select(*[f.name for f in schema.fields]), f"dataset-{name}")
     return tables
 
 
+def _literal(path: str) -> str:
+    """``path`` with the characters that Spark takes for patterns escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _without_fields(kind: T.DataType) -> bool:
+    if isinstance(kind, T.ArrayType):
+        return _without_fields(kind.elementType)
+    return isinstance(kind, T.StructType) and (not kind.fields or any(_without_fields(f.dataType) for f in kind.fields))
+
+
+def _storable(table: DataFrame) -> DataFrame:
+    """Columns that hold objects without any field, as JSON text: Parquet has
+    no type for them."""
+    return table.withColumns({f.name: F.to_json(f"`{f.name}`") for f in table.schema.fields if _without_fields(f.dataType)})
+
+
 def load_json_folder(spark: SparkSession, folder: str, names: Sequence[str] = REQUIRED,
                      schemas: Mapping[str, T.StructType] | None = None,
                      renames: Mapping[str, Mapping[str, str]] | None = None, infer: bool = False) -> dict[str, DataFrame]:
@@ -113,25 +158,29 @@ def load_json_folder(spark: SparkSession, folder: str, names: Sequence[str] = RE
     declared column; one that no line holds is null. ``renames`` tells, per
     dataset, which field of the files (key) a column (value) is read from, for
     exports that name a field differently; a field that no line holds is an
-    error. Missing names are all reported at once.
+    error. Missing names are all reported at once. Each dataset is parsed once,
+    into a stored table.
     """
-    present = {r["dataset"] for r in dataset_catalog(spark, folder).select("dataset").distinct().collect()}
-    missing = [n for n in names if n not in present]
+    # Exactly the files found are read, wherever they lie. Empty ones hold no row.
+    found: dict[str, list[str]] = {}
+    for r in dataset_catalog(spark, folder).where(F.col("dataset").isin(*names)).collect():
+        found.setdefault(r["dataset"], []).append(f"{folder.rstrip('/')}/{r['path']}")
+    missing = [n for n in names if n not in found]
     if missing:
         raise MissingDatasetsError(f"missing datasets: {', '.join(missing)}")
     tables = {}
     for name in dict.fromkeys(names):
         column_of = dict((renames or {}).get(name, {}))
-        source = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"{name}.*json*")
         schema = (schemas or {}).get(name, None if infer else DECLARED.get(name))
         if schema is None:
-            table = source.json(folder)
+            table = _storable(spark.read.json([_literal(p) for p in found[name]]))
             renamed = {column_of.get(c, c) for c in table.columns}
             table = table.withColumns({f.name: F.lit(None).cast(f.dataType) for f in DECLARED.get(name, ()) if f.name not in renamed})
         else:
             field_of = {column: field for field, column in column_of.items()}
             written = T.StructType([T.StructField(field_of.get(f.name, f.name), f.dataType) for f in schema.fields])
-            table = parse_lines(source.text(folder).select(F.col("value").alias("line")), written).select(*written.names)
+            table = parse_lines(spark.read.text([_literal(p) for p in found[name]]).select(F.col("value").alias("line")), written).select(*written.names)
+        table = stored(table, f"dataset-{name}")
         absent = [f for f in column_of if f not in table.columns or table.where(F.col(f).isNotNull()).isEmpty()]
         if absent:
             raise ValueError(f"no line of {name} has a field named {', '.join(absent)}")

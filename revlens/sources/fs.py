@@ -48,6 +48,14 @@ def files_below(path: str) -> list[tuple[str, int]]:
     return sorted((i.path[len(p):].lstrip("/"), i.size) for i in infos if i.type == pafs.FileType.File)
 
 
+def entries(path: str) -> tuple[list[tuple[str, int]], list[str]]:
+    """((name, bytes) of the files, names of the folders) directly in ``path``."""
+    fs, p = resolve(path.rstrip("/"))
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
+    return ([(i.base_name, i.size) for i in infos if i.type == pafs.FileType.File],
+            [i.base_name for i in infos if i.type == pafs.FileType.Directory])
+
+
 def is_empty(path: str) -> bool:
     """Whether ``path`` is absent or a folder without entries."""
     fs, p = resolve(path)

@@ -62,6 +62,11 @@ def _summary(key, ids, stars) -> pd.DataFrame:
     })
 
 
+def _order(arrival: tuple[int, int | None]) -> tuple[int, int]:
+    """Earliest arrivals first, of tied ones the highest stars."""
+    return arrival[0], 1 if arrival[1] is None else -arrival[1]
+
+
 def _window_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         ids, _, stars = state.get
@@ -79,7 +84,7 @@ def _window_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
             st = None if pd.isna(st) else int(st)
             cand = (int(arr), st)
             cur = best.get(rid)
-            if cur is None or (cand[0], -1 if cand[1] is None else cand[1]) < (cur[0], -1 if cur[1] is None else cur[1]):
+            if cur is None or _order(cand) < _order(cur):
                 best[rid] = cand
     ids = sorted(best)
     state.update((ids, [best[i][0] for i in ids], [best[i][1] for i in ids]))
@@ -99,7 +104,7 @@ def daily_counts(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """The same counts over a batch of rows."""
     rows = counted_rows(reviews, late_hours)
     first = rows.groupBy("business_id", "day", "review_id").agg(
-        F.min(F.struct("arrived", F.coalesce("stars", F.lit(-1)).alias("_k"), "stars")).alias("_f")
+        F.min(F.struct("arrived", F.coalesce(-F.col("stars"), F.lit(1)).alias("_k"), "stars")).alias("_f")
     )
     return first.groupBy("business_id", "day").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("_f.stars").alias("stars_sum")

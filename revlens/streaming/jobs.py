@@ -98,7 +98,7 @@ WITH v AS (
   SELECT * FROM (
     SELECT business_id, strftime(event_time, '%Y-%m-%d') AS day, review_id, stars,
       row_number() OVER (PARTITION BY business_id, strftime(event_time, '%Y-%m-%d'), review_id
-                         ORDER BY ingested_at, stars NULLS FIRST) AS _rn
+                         ORDER BY ingested_at, stars DESC NULLS LAST) AS _rn
     FROM c) WHERE _rn = 1
 )
 SELECT business_id, day, count(*) AS reviews, CAST(sum(stars) AS BIGINT) AS stars_sum

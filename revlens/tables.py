@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.session import run_dir
+
 DATASETS = ("business", "users", "review", "tip", "photos")
 
 
@@ -35,6 +37,15 @@ def load(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work area and read again, for results that
+    several plans use: they are then computed once, and a lost executor costs
+    no earlier work."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class MissingTablesError(FileNotFoundError):
     """Tables a job needs are absent from the folder."""
 
