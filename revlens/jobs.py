@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, basics, changes, competitors, models, publish, quality, reports, trends
+from revlens.plans import analytics, basics, changes, competitors, models, publish, quality, recommend, reports, trends
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir, work_dir
 from revlens.sources import catalog, exports, infer, ingest, jsonl
@@ -362,6 +362,13 @@ def review_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ models
+def member_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten businesses for each member, learned from ratings written before
+    2020; later ones are left to measure by."""
+    ratings = load(spark, folder).review_texts
+    return recommend.recommend(ratings.where("date is null or date < '2020'"))
+
+
 def review_stars_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the stars-from-text model and score every current review."""
     _, scored = models.review_stars_model(load(spark, folder).review)
