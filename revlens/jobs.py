@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, basics, changes, competitors, models, publish, quality, recommend, reports, trends
+from revlens.plans import analytics, baskets, basics, bursts, changes, competitors, models, publish, quality, recommend, reports, trends
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir, work_dir
 from revlens.sources import catalog, exports, infer, ingest, jsonl
@@ -362,6 +362,31 @@ def review_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ models
+def reviews_with_business_then(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review with its business's record of the time it was written."""
+    t = load(spark, folder)
+    work_dir(spark)
+    return changes.reviews_with_business_then(t.business, t.business_updates, t.review)
+
+
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Three or more reviews of one business, each within a day of the last."""
+    work_dir(spark)
+    return bursts.review_bursts(load(spark, folder).review)
+
+
+def review_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews by place, category and year with all subtotals."""
+    t = load(spark, folder)
+    work_dir(spark)
+    return trends.review_totals_by_level(t.business, t.review)
+
+
+def category_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of categories that at least one business in a thousand combines."""
+    return baskets.category_combinations(load(spark, folder).business)
+
+
 def member_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten businesses for each member, learned from ratings written before
     2020; later ones are left to measure by."""

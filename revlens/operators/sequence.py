@@ -47,3 +47,23 @@ def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, out: st
     return joined.select(
         *[c for c in df.columns], F.coalesce(F.col(out), carry).alias(out)
     )
+
+
+def with_last(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``out``: the last non-null ``value`` of the same ``key`` at
+    or before each row in ``order`` (an as-of join, when records and the rows
+    that look them up are stacked). Rows are spread as in ``with_next``."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(spark)
+    ordered = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = ordered.withColumn(out, F.last(value, ignorenulls=True).over(local))
+    # Only a partition's first key can have begun in an earlier partition, whose
+    # last key it then is: one row per partition on either side.
+    heads = ordered.groupBy("_part").agg(F.min(key).alias("_key"))
+    final = F.max_by(F.struct(F.col(key).alias("_key"), F.col(out).alias("_value")), F.struct(F.col(key), *order))
+    tails = staged.groupBy("_part").agg(final.alias("_tail")).select(F.col("_part").alias("_before"), "_tail._key", "_tail._value")
+    carried = heads.join(tails.where("_value is not null"), "_key").where("_before < _part").groupBy("_part", F.col("_key").alias(key)).agg(
+        F.max_by("_value", "_before").alias("_carry"))
+    return staged.join(F.broadcast(carried), ["_part", key], "left").select(*df.columns, F.coalesce(out, "_carry").alias(out))

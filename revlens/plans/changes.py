@@ -16,8 +16,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators.dedupe import pick_version
-from revlens.operators.sequence import with_next
+from revlens.functions.dates import timestamp_of_text
+from revlens.operators.dedupe import current_values, pick_version
+from revlens.operators.sequence import with_last, with_next
+from revlens.plans.quality import CURRENT_REVIEWS_SQL
 from revlens.sources import fs
 
 VALUE_COLUMNS = ("name", "city", "state", "stars", "review_count", "is_open")
@@ -122,6 +124,36 @@ def business_history(updates: DataFrame) -> DataFrame:
     )
 
 
+RECORD_COLUMNS = ("name", "city", "state", "stars", "is_open")
+
+
+def reviews_with_business_then(business: DataFrame, updates: DataFrame, review: DataFrame) -> DataFrame:
+    """Each current review with the business's record as it stood when the
+    review was written: review_id, business_id, written_at, change_id and the
+    record's name, city, state, business_stars and is_open.
+
+    The record is that of the latest change made until then (change_id), all
+    null after a delete; before any change it is the stored one. Records and
+    reviews are stacked in order of time, and every review takes the last
+    record before it, so a business with a third of all reviews is spread over
+    many tasks.
+    """
+    def record(*columns) -> F.Column:
+        return F.struct(*(F.when(F.col("op") != "delete", F.col(c)).alias(c) if c != "change_id" else F.col(c) for c in columns)).alias("record")
+
+    records = base_state(business).unionByName(change_rows(updates)).select(
+        "business_id", F.col("changed_at").alias("at"), F.lit(0).alias("kind"), F.coalesce("change_id", F.lit(-1)).alias("nth"),
+        F.lit(None).cast("string").alias("review_id"), record("change_id", *RECORD_COLUMNS))
+    written = timestamp_of_text("date")
+    reviews = current_values(review, "business_id", "date").where(F.col("business_id").isNotNull() & written.isNotNull()).select(
+        "business_id", written.alias("at"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("nth"), "review_id",
+        F.lit(None).cast(records.schema["record"].dataType).alias("record"))
+    # Stored records have no time and so come first.
+    known = with_last(records.unionByName(reviews), "business_id", ["at", "kind", "nth", "review_id"], "record", "then").where("kind = 1")
+    return known.select("review_id", "business_id", F.col("at").alias("written_at"), "then.change_id",
+                        *(F.col(f"then.{c}").alias("business_stars" if c == "stars" else c) for c in RECORD_COLUMNS))
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB) over business and business_updates stating what each
 # job returns; the tests compare the DataFrame plans above with it.
@@ -160,3 +192,30 @@ SELECT business_id, change_id, changed_at AS valid_from, valid_to, name, city, s
        valid_to IS NULL AS is_current
 FROM w WHERE op = 'upsert'
 """
+
+REVIEWS_WITH_BUSINESS_THEN_SQL = f"""
+WITH r AS (
+  SELECT review_id, business_id, try_strptime(date, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' AS written_at
+  FROM ({CURRENT_REVIEWS_SQL})
+  WHERE business_id IS NOT NULL AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), base AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY review_count DESC NULLS LAST,
+      stars DESC NULLS LAST, is_open DESC NULLS LAST, name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST) AS _rn
+    FROM business) WHERE _rn = 1
+), found AS (
+  SELECT * FROM (
+    SELECT r.*, c.change_id, c.op, c.name, c.city, c.state, c.stars, c.is_open,
+      row_number() OVER (PARTITION BY r.review_id ORDER BY c.changed_at DESC NULLS LAST, c.change_id DESC NULLS LAST) AS _rn
+    FROM r LEFT JOIN (SELECT DISTINCT * FROM business_updates) c ON c.business_id = r.business_id AND c.changed_at <= r.written_at)
+  WHERE _rn = 1
+)
+SELECT f.review_id, f.business_id, f.written_at, f.change_id,
+  CASE WHEN f.change_id IS NULL THEN b.name WHEN f.op = 'upsert' THEN f.name END AS name,
+  CASE WHEN f.change_id IS NULL THEN b.city WHEN f.op = 'upsert' THEN f.city END AS city,
+  CASE WHEN f.change_id IS NULL THEN b.state WHEN f.op = 'upsert' THEN f.state END AS state,
+  CASE WHEN f.change_id IS NULL THEN b.stars WHEN f.op = 'upsert' THEN f.stars END AS business_stars,
+  CASE WHEN f.change_id IS NULL THEN b.is_open WHEN f.op = 'upsert' THEN f.is_open END AS is_open
+FROM found f LEFT JOIN base b ON b.business_id = f.business_id
+"""

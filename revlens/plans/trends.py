@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from revlens.functions.dates import is_timestamp_text
 from revlens.functions.text import city_key
 from revlens.operators.dedupe import current_values
-from revlens.plans.analytics import VALID_TIMESTAMP_SQL
+from revlens.plans.analytics import VALID_TIMESTAMP_SQL, business_categories
 from revlens.plans.changes import base_state
 from revlens.plans.quality import CURRENT_REVIEWS_SQL
+from revlens.tables import stored
 
 
 def _year(date: str = "date"):
@@ -48,6 +49,49 @@ def city_monthly_trend(business: DataFrame, review: DataFrame) -> DataFrame:
     )
 
 
+PLACES = ((), ("state",), ("state", "city_key"))
+
+
+def review_totals_by_level(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Current reviews, distinct reviewers and mean stars by place, category
+    and year, with all subtotals: level, state, city_key, category, year,
+    reviews, reviewers, avg_stars.
+
+    ``level`` names the columns that a row is broken down by; the others are
+    null. A review counts in each category of its business, and once where
+    categories play no part. Reviews are counted per business, member and year
+    before businesses meet their categories and places.
+    """
+    counted = (
+        current_values(review, "business_id", "user_id", "date", "stars")
+        .where(F.col("business_id").isNotNull() & is_timestamp_text("date"))
+        .groupBy("business_id", "user_id", _year().alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"), F.count("stars").alias("rated"))
+    )
+    spelled = base_state(business).select("business_id", "city", "state")
+    # Each spelling is cleaned once.
+    clean = spelled.select("city").distinct().withColumn("city_key", city_key("city"))
+    places = spelled.join(clean, spelled["city"].eqNullSafe(clean["city"])).select("business_id", "state", "city_key")
+    placed = stored(counted.join(places, "business_id"), "reviews-by-member")
+    in_category = placed.join(business_categories(business), "business_id", "left")
+
+    def totals(rows: DataFrame, *more: str) -> DataFrame:
+        columns = ["state", "city_key", *more, "year"]
+        sets = [[*place, *more, *year] for place in PLACES for year in ((), ("year",))]
+        # Per member first, so that a member is one row in each group.
+        members = rows.groupBy(*columns, "user_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "rated")))
+        found = members.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
+            F.sum("n").alias("reviews"), F.count_distinct("user_id").alias("reviewers"),
+            F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_stars"),
+            F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns)).alias("level"))
+        category = F.col("category") if more else F.lit(None).cast("string").alias("category")
+        return found.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
+                            "state", "city_key", category, "year", "reviews", "reviewers", "avg_stars")
+
+    # Without any review there is no total either.
+    return totals(placed).where("reviews > 0").unionByName(totals(in_category, "category"))
+
+
 def elite_member_activity(users: DataFrame, review: DataFrame, tip: DataFrame) -> DataFrame:
     """Per member and elite year: reviews and tips written in that year, the
     number of other years the member wrote in, and the mean per such year."""
@@ -113,6 +157,37 @@ FROM m LEFT JOIN m p ON p.city_key IS NOT DISTINCT FROM m.city_key AND p.state I
   AND p.month = strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
 """
 
+REVIEW_TOTALS_BY_LEVEL_SQL = rf"""
+WITH base AS (
+  SELECT business_id, state,
+    nullif(lower(trim(regexp_replace(nfc_normalize(city), '\s+', ' ', 'g'))), '') AS city_key
+  FROM (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY review_count DESC NULLS LAST, stars DESC NULLS LAST,
+          is_open DESC NULLS LAST, name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST) AS _rn FROM business)
+  WHERE _rn = 1
+), cats AS (
+  SELECT DISTINCT business_id, category FROM (
+    SELECT business_id, regexp_replace(unnest(string_split(categories, ',')), '^\s+|\s+$', '', 'g') AS category FROM business)
+  WHERE category <> ''
+), r AS (
+  SELECT b.state, b.city_key, CAST(substr(d.date, 1, 4) AS INT) AS year, d.business_id, d.user_id, d.stars
+  FROM {_DATED} d JOIN base b ON d.business_id = b.business_id
+), plain AS (
+  SELECT state, city_key, NULL AS category, year, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, avg(stars) AS avg_stars,
+    concat_ws('+', CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(city_key) = 0 THEN 'city_key' END,
+              CASE WHEN grouping(year) = 0 THEN 'year' END) AS level
+  FROM r GROUP BY GROUPING SETS ((), (year), (state), (state, year), (state, city_key), (state, city_key, year))
+), listed AS (
+  SELECT state, city_key, category, year, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, avg(stars) AS avg_stars,
+    concat_ws('+', CASE WHEN grouping(state) = 0 THEN 'state' END, CASE WHEN grouping(city_key) = 0 THEN 'city_key' END, 'category',
+              CASE WHEN grouping(year) = 0 THEN 'year' END) AS level
+  FROM r LEFT JOIN cats USING (business_id)
+  GROUP BY GROUPING SETS ((category), (category, year), (state, category), (state, category, year),
+                          (state, city_key, category), (state, city_key, category, year))
+)
+SELECT CASE WHEN level = '' THEN 'total' ELSE level END AS level, state, city_key, category, year, reviews, reviewers, avg_stars
+FROM (SELECT * FROM plain UNION ALL SELECT * FROM listed) WHERE reviews > 0
+"""
+
 ELITE_MEMBER_ACTIVITY_SQL = rf"""
 WITH parts AS (
   SELECT user_id, regexp_replace(unnest(string_split(elite, ',')), '^\s+|\s+$', '', 'g') AS part FROM users
