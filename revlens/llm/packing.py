@@ -82,7 +82,7 @@ class Schedule:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024, shares: dict[str, float] | None = None,
-         max_queues: int = 64) -> DataFrame:
+         max_queues: int = 4096) -> DataFrame:
     """One row per piece: doc_id, start and length within the document's ids,
     ids_crc32 (of the ids as little-endian unsigned 32-bit numbers),
     doc_tokens, sequence_id, offset in that sequence, and source.
@@ -90,9 +90,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024, s
     ``docs`` holds doc_id, text and source; ``tokenizer`` is a tokenizer's JSON
     definition. Each document ends with ``end_id``. Every token lies in exactly
     one piece, and all sequences but the last are full. ``shares`` gives target
-    proportions by source, by default those of the tokens themselves; a source
-    without a target, or beyond the ``max_queues`` - 1 with most documents,
-    joins a common queue. A source that runs out leaves its room to the others.
+    proportions by source; sources without one share a common queue. By default
+    targets are the sources' own proportions, and every source has a queue; of
+    more than ``max_queues`` - 1, those with fewest documents share one. A source
+    that runs out leaves its room to the others.
 
     A null text is an empty one, so it takes one token; a null source counts as
     the empty name; repeated rows are packed each; an empty table gives no rows
@@ -101,8 +102,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int = 1024, s
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
-    largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues - 1).collect()
-    own = [r["source"] for r in largest if shares is None or shares.get(r["source"], 0) > 0]
+    if shares is None:
+        largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues - 1)
+    else:
+        largest = docs.where(F.col("source").isin([s for s, share in shares.items() if share > 0])).select("source").distinct()
+    own = [r["source"] for r in largest.collect()]
     queue_of = {s: i for i, s in enumerate(own)}
     definition = spark.sparkContext.broadcast(tokenizer)
 

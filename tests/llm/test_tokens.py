@@ -1,5 +1,6 @@
 import random
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,13 @@ NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 ODD = [None, "", " ", "\n\n a  b \n", "don't stop. É! × «a».", "\ttab a b", "<|endoftext|> x", "漢字 かな 😀.", "İ Σ ß", "a1b2 33,4!!"]
 
 
+@cache
+def plain_tokenizer(name):
+    return Tokenizer.from_str(tokenizer_json(name))
+
+
 def ids_of(name, text, end):
-    return [*Tokenizer.from_str(tokenizer_json(name)).encode(text or "", add_special_tokens=False).ids, end]
+    return [*plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -50,6 +56,18 @@ def test_packed_sequences_hold_every_token_once(spark, documents):
     assert packing.pack(docs.limit(0), tokenizer_json(NAMES[0])).count() == 0
 
 
+def test_the_smallest_of_many_sources_holds_its_target(spark, documents):
+    docs = documents({i: "one two three four " * (30 if i % 100 else 10) for i in range(1200)}, source=lambda i: f"s{i % 100}")
+    tokenizer = tokenizer_json(NAMES[0])
+    rows = packing.pack(docs, tokenizer, length=1024, shares={"s0": 0.25, "s1": 0.25}).where("sequence_id < 1").collect()
+    held = {s: sum(r["length"] for r in rows if r["source"] == s) for s in ("s0", "s1")}
+    assert sum(r["length"] for r in rows) == 1024 and all(abs(n - 256) <= 64 for n in held.values())
+    # Without targets every source keeps its own proportion: here one token in a hundred.
+    rows = packing.pack(docs, tokenizer, length=1024).where("sequence_id < 20").collect()
+    held = {s: sum(r["length"] for r in rows if r["source"] == s) for s in ("s1", "s50", "s99")}
+    assert all(abs(n - 206) <= 64 for n in held.values())
+
+
 def test_token_files_round_trip(spark, documents, scratch):
     texts = dict(enumerate(ODD)) | {i: f"text number {i} " * i for i in range(20, 60)}
     docs = documents([*texts.items(), (30, "again"), (None, "no id")]).repartition(5)
