@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, baskets, basics, bursts, changes, competitors, models, publish, quality, recommend, reports, trends
+from revlens.plans import analytics, baskets, basics, bursts, changes, competitors, models, publish, quality, recommend, reports, search, trends
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir, work_dir
 from revlens.sources import catalog, exports, infer, ingest, jsonl
@@ -387,6 +387,17 @@ def category_combinations(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.category_combinations(load(spark, folder).business)
 
 
+SEARCHED_PHRASES = ("crème brûlée", "Ramen tabal", "jalapeño")
+
+
+def search_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 reviews that best match each of a few phrases, from an index
+    built over all current reviews."""
+    index = run_dir(spark, "review-index")
+    search.build_index(dedupe.current_reviews(load(spark, folder).review), index)
+    return search.search(spark, index, SEARCHED_PHRASES)
+
+
 def member_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten businesses for each member, learned from ratings written before
     2020; later ones are left to measure by."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.session import run_dir
 from revlens.plans.changes import UPSERT_BUSINESS_UPDATES_SQL
-from revlens.streaming import cities, daily, dedupe, landing, totals
+from revlens.streaming import cities, daily, dedupe, followups, landing, totals
 from revlens.sources.jsonl import INGEST_TYPED_TABLES_SQL
 from revlens.streaming.common import table_stream
 
@@ -54,6 +54,15 @@ def stream_city_report(spark: SparkSession, folder: str) -> DataFrame:
     return cities.city_report(spark, f"{base}/tables")
 
 
+def stream_tip_followups(spark: SparkSession, folder: str) -> DataFrame:
+    """Tips followed within a week by a review from the same member, from both
+    feeds read as streams."""
+    base = run_dir(spark, "stream-followups")
+    q = followups.start(table_stream(spark, folder, "tip"), table_stream(spark, folder, "review"), f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/out")
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL (DuckDB) over the stored tables stating each job's final table
 # once its input is drained; the tests compare the streams with it.
@@ -108,3 +117,18 @@ FROM f GROUP BY business_id, day
 STREAM_LANDING_INGEST_SQL = INGEST_TYPED_TABLES_SQL
 
 STREAM_CITY_REPORT_SQL = cities.city_report_sql(UPSERT_BUSINESS_UPDATES_SQL)
+
+_DATED = """regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
+
+STREAM_TIP_FOLLOWUPS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT user_id, business_id AS tip_business_id, try_strptime(date, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' AS tipped_at
+  FROM tip WHERE user_id IS NOT NULL AND {_DATED}
+), r AS (
+  SELECT DISTINCT user_id, review_id, try_strptime(date, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' AS reviewed_at
+  FROM review WHERE user_id IS NOT NULL AND {_DATED}
+)
+SELECT t.user_id, tip_business_id, tipped_at, review_id, reviewed_at
+FROM t JOIN r ON t.user_id = r.user_id AND reviewed_at BETWEEN tipped_at AND tipped_at + INTERVAL 168 HOURS
+"""
