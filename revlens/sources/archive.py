@@ -63,7 +63,13 @@ class ArchiveError(RuntimeError):
 # ------------------------------------------------------------------ listing
 def list_archives(spark: SparkSession, archives: str | Sequence[str]) -> DataFrame:
     """(path, archive) for a folder of archives (searched recursively) or an
-    explicit list of archive paths. Missing inputs raise, naming them all."""
+    explicit list of archive paths. Missing inputs raise, naming them all.
+
+    ``archive`` is the path inside the folder, so that archives of one name in
+    different folders stay apart; in a list, it is the file name, or the whole
+    path where names repeat.
+    """
+    file_name = F.substring_index("path", "/", -1)
     if isinstance(archives, str):
         if not fs.exists(archives):
             raise ArchiveError(f"missing archive folder: {archives}")
@@ -71,13 +77,17 @@ def list_archives(spark: SparkSession, archives: str | Sequence[str]) -> DataFra
             spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .load(archives).select("path")
         )
+        root = F.lit(fs.resolve(archives)[1].rstrip("/") + "/")
+        begins = F.instr("path", root)
+        name = F.when(begins > 0, F.substring("path", begins + F.length(root), F.length("path"))).otherwise(file_name)
     else:
         missing = [a for a in archives if not fs.exists(a)]
         if missing:
             raise ArchiveError(f"missing archives: {', '.join(missing)}")
         files = spark.read.format("binaryFile").load(list(archives)).select("path")
-    name = F.substring_index("path", "/", -1)
-    is_tar = name.rlike(r"\.(tar|tar\.gz|tgz|tar\.bz2|tbz2|tar\.xz|txz)$")
+        repeated = len({a.rstrip("/").rsplit("/", 1)[-1] for a in archives}) < len(set(archives))
+        name = F.col("path") if repeated else file_name
+    is_tar = file_name.rlike(r"\.(tar|tar\.gz|tgz|tar\.bz2|tbz2|tar\.xz|txz)$")
     return files.where(is_tar).select("path", name.alias("archive"))
 
 

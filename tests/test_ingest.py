@@ -148,6 +148,19 @@ def test_missing_archive_raises(spark, scratch):
         archive.archive_lines(spark, [os.path.join(scratch, "nope.tar")])
 
 
+def test_archives_of_one_name_stay_apart(spark, scratch):
+    for day in ("mon", "tue"):
+        os.makedirs(f"{scratch}/in/{day}")
+        _tar(f"{scratch}/in/{day}/export.tar", [("tip.json", b"{}\n" * (1 + (day == "tue")))])
+    found = archive.archive_manifest(spark, f"{scratch}/in/").collect()
+    assert {(r["archive"], r["size_bytes"]) for r in found} == {("mon/export.tar", 3), ("tue/export.tar", 6)}
+    landing = archive.land_datasets(spark, f"file://{scratch}/in", f"{scratch}/landing")
+    assert [tuple(r) for r in archive.landing_summary(spark, landing).collect()] == [("tip", 2, 3)]
+    both = [f"{scratch}/in/{day}/export.tar" for day in ("mon", "tue")]
+    assert len({r["archive"] for r in archive.archive_manifest(spark, both).collect()}) == 2
+    assert [r["archive"] for r in archive.archive_manifest(spark, both[:1]).collect()] == ["export.tar"]
+
+
 def test_load_datasets_shards_and_missing(spark, scratch):
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
