@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("business", "users", "review", "tip", "photos", "business_updates", "raw_lines")
+TABLES = ("business", "users", "review", "tip", "photos", "business_updates", "raw_lines", "review_texts")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
