@@ -72,11 +72,18 @@ def nearest_competitors(business: DataFrame, k: int = 5) -> DataFrame:
     # The smallest cell around a place with k businesses besides its own.
     crowded = known.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > k) | (F.col("level") == 0))
     own = known.select(*at, "x", "y", "z", *cell[1:]).distinct().join(crowded, cell).groupBy(*at, "x", "y", "z").agg(F.max("level").alias("level"))
-    # Its nearest lie within the cell's diagonal, so at most two cells away.
+    own = own.withColumns({f"c{a}": _cell(F.col("level"), a) for a in "xyz"})
+    # The others in that cell tell how far the nearest can be at most: within the
+    # cell's diagonal, so no more than two cells away.
+    there = known.select(*cell, *(F.col(a).alias(f"to_{a}") for a in "xyz"))
+    apart = sum(((F.col(a) - F.col(f"to_{a}")) ** 2 for a in "xyz"), F.lit(0.0))
+    by_distance = Window.partitionBy(*at).orderBy("apart")
+    reach = own.join(there, cell).select(*at, apart.alias("apart")).withColumn("nth", F.row_number().over(by_distance)).where(
+        F.col("nth") <= k + 1).groupBy(*at).agg(F.when(F.count(F.lit(1)) > k, F.max("apart")).otherwise(F.lit(9.0)).alias("reach"))
     steps = F.array(*(F.struct(*(F.lit(v).alias(f"d{a}") for a, v in zip("xyz", d, strict=True))) for d in product(range(-2, 3), repeat=3)))
     side = F.pow(F.lit(2.0), -F.col("level"))
-    around = own.select("*", F.explode(steps).alias("step")).select(
-        *at, "x", "y", "z", "level", *((_cell(F.col("level"), a) + F.col(f"step.d{a}")).alias(f"c{a}") for a in "xyz"))
+    around = own.join(reach, at).select("*", F.explode(steps).alias("step")).select(
+        *at, "x", "y", "z", "level", "reach", *((F.col(f"c{a}") + F.col(f"step.d{a}")).alias(f"c{a}") for a in "xyz"))
 
     def gap(a: str) -> Column:
         low = F.col(f"c{a}") * side
@@ -85,7 +92,7 @@ def nearest_competitors(business: DataFrame, k: int = 5) -> DataFrame:
     inside = F.lit(True)
     for a in "xyz":
         inside = inside & F.col(f"c{a}").between(0, F.pow(F.lit(2.0), F.col("level")) - 1)
-    near = F.pow(gap("x"), 2) + F.pow(gap("y"), 2) + F.pow(gap("z"), 2) <= 3.0001 * side * side
+    near = F.pow(gap("x"), 2) + F.pow(gap("y"), 2) + F.pow(gap("z"), 2) <= F.col("reach") * 1.0001 + 1e-18
     asked = around.where(inside & near).select(*cell, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
 
     candidates = asked.join(known.select(*cell, "business_id", "latitude", "longitude"), cell).select(
