@@ -44,11 +44,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(slide(np.concatenate([around, least, around]), np.maximum) == values)
 
 
-def neighbour_links(rows: DataFrame, minor_bits: int = 0) -> DataFrame:
+def neighbour_links(rows: DataFrame) -> DataFrame:
     """a, a_place, b, b_place: each row of ``rows`` (value, doc, place) linked
     to the nearest row before it in sorted order that has the same value and
-    another doc. The last ``minor_bits`` of a value order rows but don't tell
-    values apart.
+    another doc.
 
     The table is sorted by range over all columns, so that a value shared by
     very many documents spreads over tasks; each task links its own stretch,
@@ -71,7 +70,7 @@ def neighbour_links(rows: DataFrame, minor_bits: int = 0) -> DataFrame:
                 continue
             fresh = np.stack([batch[c].to_numpy() for c in ("value", "doc", "place")])
             some = np.concatenate([tail, fresh], axis=1)
-            before = link(some[0] >> minor_bits, some[1])
+            before = link(some[0], some[1])
             at = np.flatnonzero(before >= 0)
             at = at[at >= tail.shape[1]]
             a, b = some[:, before[at]], some[:, at]
@@ -91,7 +90,7 @@ def neighbour_links(rows: DataFrame, minor_bits: int = 0) -> DataFrame:
     columns = ["a", "a_place", "b", "b_place"]
     return made.where("edge < 0").select(columns).unionByName(
         seams.where(
-            (F.col("side") == 0) & (F.shiftright("value", minor_bits) == F.shiftright("before", minor_bits)) & (F.col("a") != F.col("b"))).select(columns))
+            (F.col("side") == 0) & (F.col("value") == F.col("before")) & (F.col("a") != F.col("b"))).select(columns))
 
 
 def _linked(edge: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:

@@ -6,6 +6,12 @@ some number of neighbours. Equal passages select equal places, so every passage
 ``least_words`` words holds one near its start. The suffixes are sorted,
 neighbours that begin with the same words are compared, and each match is
 extended left and right to its full length.
+
+Many documents may share a line that is too short to count, and only two of them
+more than that line. Sorted by what follows the line alone, other documents could
+stand between these two. So wherever suffixes that begin alike stand in different
+surroundings, one suffix of each kind is sorted again by every passage of
+``least_words`` words around it.
 """
 
 from __future__ import annotations
@@ -15,12 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revlens.llm.repeats import SHINGLE, compare, keyed, neighbour_links, window_minima
 from revlens.llm.stored import stored
-from revlens.llm.textcols import Words, text_slices
-
-_MINOR = 16
+from revlens.llm.textcols import Words, mix, text_slices
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -33,7 +38,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     so every document with a repeated passage is returned, without all pairs.
     Null and short texts repeat nothing; repeated rows count once; rows without
     a doc_id take no part; an empty table gives no rows and other columns play
-    no part.
+    no part. Very long texts are read whole.
     """
     if least_words < 3 * SHINGLE:
         raise ValueError(f"least_words must be at least {3 * SHINGLE}")
@@ -48,22 +53,46 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
             hashes = np.where(words.shingle_starts(SHINGLE), words.shingle_hashes(SHINGLE) | np.uint64(1), np.uint64(0))
             at = window_minima(hashes, window)
             at = at[words.shingle_starts(prefix)[at]]
-            text = words.text_of()[at]
-            # Suffixes are ordered by their first words, then by twice as many.
-            longer = np.where(words.shingle_starts(2 * prefix), words.shingle_hashes(2 * prefix), np.uint64(0))[at]
-            value = words.shingle_hashes(prefix)[at] & ~np.uint64((1 << _MINOR) - 1) | longer >> np.uint64(64 - _MINOR)
+            text, begins = words.text_of()[at], words.shingle_hashes(prefix)
+            # All passages that select this place lie between low and high; three
+            # overlapping stretches name the words there.
+            low = np.maximum(words.first[text], at - window + 1)
+            high = np.minimum(words.first[text + 1], at + least_words)
+            around = mix(begins[low] + mix(begins[at] + mix(begins[high - prefix] + ((at - low) * least_words + high - at).astype(np.uint64))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(begins[at].view(np.int64)), pa.array(around.view(np.int64)), part["doc"].take(pa.array(text)),
+                 pa.array(at - words.first[text])], names=["value", "around", "doc", "place"])
+
+    kept = stored(keyed(docs).select("doc", "text").mapInArrow(suffixes, "value long, around long, doc long, place long"), "suffixes")
+    kinds = stored(kept.groupBy("value", "around").agg(F.min("doc").alias("doc"), F.min_by("place", "doc").alias("place")), "suffix-kinds")
+    mixed = kinds.groupBy("value").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low <> high").select("value")
+    wanted = stored(kinds.join(mixed, "value").groupBy("doc").agg(F.collect_set("place").alias("places")), "suffixes-wanted")
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every passage around the wanted places, once."""
+        for part in text_slices(batches, "text"):
+            words = Words(part["text"])
+            n = np.diff(part["places"].offsets.to_numpy())
+            at = part["places"].flatten().to_numpy() + np.repeat(words.first[:-1], n)
+            near = np.zeros(len(words) + 1, np.int64)
+            np.add.at(near, np.maximum(at - window + 1, np.repeat(words.first[:-1], n)), 1)
+            np.add.at(near, at + 1, -1)
+            start = np.flatnonzero((np.cumsum(near)[:-1] > 0) & words.shingle_starts(least_words))
+            text = words.text_of()[start]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(value.view(np.int64)), part["doc"].take(pa.array(text)), pa.array(at - words.first[text])],
-                names=["value", "doc", "place"])
+                [pa.array(words.shingle_hashes(least_words)[start].view(np.int64)), part["doc"].take(pa.array(text)),
+                 pa.array(start - words.first[text])], names=["value", "doc", "place"])
 
-    kept = stored(keyed(docs).select("doc", "text").mapInArrow(suffixes, "value long, doc long, place long"), "suffixes")
+    around = keyed(docs).join(wanted, "doc").dropDuplicates(["doc"]).select("doc", "text", "places").mapInArrow(
+        passages, "value long, doc long, place long")
+    links = neighbour_links(kept.select(F.col("around").alias("value"), "doc", "place")).unionByName(neighbour_links(around))
     reach = prefix + window
 
     def regions(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Links on one diagonal whose prefixes touch are one match."""
+        """Links on one diagonal whose surroundings touch are one match."""
         order = np.lexsort((a, a - b))
         a, b = a[order], b[order]
-        new = np.append(True, ((a - b)[1:] != (a - b)[:-1]) | (a[1:] - a[:-1] > prefix))
+        new = np.append(True, ((a - b)[1:] != (a - b)[:-1]) | (a[1:] - a[:-1] > 2 * reach))
         first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(a)) - 1
         # Equal room on both sides keeps both stretches aligned.
         left = np.minimum(np.minimum(a[first], b[first]), reach)
@@ -76,4 +105,4 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
         edges = np.flatnonzero(np.diff(np.concatenate([[False], x[:n] == y[:n], [False]]).astype(np.int8)))
         return [(s, e, s, e, 1.0) for s, e in edges.reshape(-1, 2).tolist() if e - s + SHINGLE - 1 >= least_words]
 
-    return compare(docs, neighbour_links(kept, _MINOR), regions, matches)
+    return compare(docs, links.distinct(), regions, matches)
