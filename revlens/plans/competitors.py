@@ -32,7 +32,7 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * EARTH_KM)
 
 
-def _on_sphere(places: DataFrame) -> DataFrame:
+def on_sphere(places: DataFrame) -> DataFrame:
     """``places`` with x, y, z between 0 and 1."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return places.withColumns({"x": (F.cos(lat) * F.cos(lon) + 1) / 2, "y": (F.cos(lat) * F.sin(lon) + 1) / 2, "z": (F.sin(lat) + 1) / 2})
@@ -66,7 +66,7 @@ def nearest_competitors(business: DataFrame, k: int = 5) -> DataFrame:
     # Of many businesses at one place only the first few can be anyone's nearest.
     first = F.row_number().over(Window.partitionBy(*at).orderBy("business_id"))
     known = listed.withColumn("nth", first).where(F.col("nth") <= k + 1).drop("nth")
-    known = _cells(_on_sphere(known))
+    known = _cells(on_sphere(known))
     cell = ["category", "level", "cx", "cy", "cz"]
 
     # The smallest cell around a place with k businesses besides its own.
