@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import analytics, baskets, basics, bursts, changes, competitors, models, publish, quality, recommend, reports, search, trends
+from revlens.plans import analytics, baskets, basics, bursts, changes, competitors, models, publish, quality, recommend, reports, search, trends, wording
 from revlens.operators import dedupe, graph, similarity, sketches
 from revlens.session import run_dir, work_dir
 from revlens.sources import catalog, exports, infer, ingest, jsonl
@@ -228,6 +228,12 @@ def nearest_competitors(spark: SparkSession, folder: str) -> DataFrame:
     return competitors.nearest_competitors(load(spark, folder).business)
 
 
+def praise_and_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that set each category's good reviews apart from its bad ones."""
+    t = load(spark, folder)
+    return wording.praise_and_complaints(t.business, t.review_texts)
+
+
 def business_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per business: reviews, mean stars, tips, photos, last review date."""
     t = load(spark, folder)
