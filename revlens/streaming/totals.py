@@ -2,35 +2,32 @@
 
 Each review contributes only its current version: latest ``ingested_at``,
 then highest ``useful``, then greatest ``text``, then the other columns in
-table order, NULLs lowest -- the order of batch dedupe. The query has
-two steps:
-
-1. a stateful step keyed by review_id (``applyInPandasWithState``) keeps the
-   review's current version in the state store. When a batch brings a newer
-   version it emits a delta: minus the old contribution on the old business,
-   plus the new one on the new business; repeats and older versions emit
-   nothing;
-2. a ``foreachBatch`` sink adds the batch's deltas to the totals of the
-   businesses they touch and writes those keys as the batch's upserts.
-
-The keyed table is a log of upserts (a key's value is its row from the latest
+table order, NULLs lowest -- the order of batch dedupe. Each batch
+takes two steps:
+
+1. a batch's newest version of each review is compared with the version known
+   so far, from a keyed table of versions. Those that are newer are added to it,
+   together with what they replace;
+2. each of them adds a delta to the totals of the businesses it touches: minus
+   the old contribution on the old business, plus the new one on the new
+   business. Those keys are written as the batch's upserts.
+
+Both keyed tables are logs of upserts (a key's value is its row from the latest
 committed batch that touched it), compacted into a full snapshot every
 ``snapshot_every`` batches so that a read never scans more than one snapshot
-and the batches after it. A batch already committed is skipped when it runs
-again, and the state store is checkpointed with the query, so restarts never
+and the batches after it. A batch's versions and totals are committed together,
+and a batch already committed is skipped when it runs again, so restarts never
 count twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.operators.dedupe import pick_version
 from revlens.sources import fs
@@ -38,108 +35,80 @@ from revlens.streaming.common import finish, finished_attempt, new_attempt, newe
 
 SNAPSHOT_EVERY = 20
 MEASURES = ("reviews", "stars_sum", "stars_n", "useful_sum", "useful_n")
-DELTA_SCHEMA = T.StructType([T.StructField("business_id", T.StringType())] + [
-    T.StructField(m, T.LongType()) for m in MEASURES
+TOTALS_SCHEMA = T.StructType([T.StructField("business_id", T.StringType())] + [
+    T.StructField(m, T.LongType()) for m in (*MEASURES, "batch")
 ])
-TOTALS_SCHEMA = T.StructType(list(DELTA_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-STATE = ("ingested_at long, useful long, text string, user_id string, business_id string, stars long, "
-         "funny long, cool long, date string")
 # Version order: the columns compared, in order, NULL lowest (as in batch dedupe).
-ORDER = ("ingested_us", "useful", "text", "user_id", "business_id", "stars", "funny", "cool", "date")
-
-
-def _rank(version):
-    # Later arrival wins, then higher useful, greater text and the other
-    # columns in table order; NULL is lowest everywhere.
-    return tuple((v is not None, v if v is not None else 0) for v in version)
+ORDER = ("ingested_at", "useful", "text", "user_id", "business_id", "stars", "funny", "cool", "date")
+VERSIONS_SCHEMA = ("review_id string, ingested_at timestamp, useful long, text string, user_id string, business_id string, stars long, "
+                   "funny long, cool long, date string, old struct<business_id: string, stars: long, useful: long>, batch long")
 
 
-def _contribution(business_id, stars, useful, sign):
-    return {
-        "business_id": business_id, "reviews": sign,
-        "stars_sum": sign * (stars or 0), "stars_n": sign * (stars is not None),
-        "useful_sum": sign * (useful or 0), "useful_n": sign * (useful is not None),
-    }
-
-
-_WHOLE_NUMBERS = {"ingested_us", "useful", "stars", "funny", "cool"}
-
+def _read_keyed(spark: SparkSession, base: str, part: str, key: str, schema) -> DataFrame | None:
+    """Latest row per ``key``: the newest snapshot plus later upserts; None
+    before the first batch."""
+    paths = []
+    for _, attempt in newest_attempts(base):
+        if fs.exists(f"{attempt}/{part}-snapshot"):
+            paths.append(f"{attempt}/{part}-snapshot")
+            break
+        paths.append(f"{attempt}/{part}")
+    return pick_version(spark.read.schema(schema).parquet(*paths), key, ["batch"]) if paths else None
 
-def _value(column, v):
-    """A plain Python value: None for missing, int for whole-number columns
-    (pandas turns integer columns with gaps into floats)."""
-    if v is None or pd.isna(v):
-        return None
-    return int(v) if column in _WHOLE_NUMBERS else v
 
+def _contributions(versions: DataFrame, sign: int) -> DataFrame:
+    """What ``versions`` add to (or take from) their businesses."""
+    def total(c: str):
+        return (F.coalesce(c, F.lit(0)) * sign).alias(f"{c}_sum"), (F.col(c).isNotNull().cast("long") * sign).alias(f"{c}_n")
 
-def _current_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for values in zip(*[pdf[c] for c in ORDER]):
-            cand = tuple(_value(c, v) for c, v in zip(ORDER, values))
-            if best is None or _rank(cand) > _rank(best):
-                best = cand
-    if best is None:
-        return
-    old = tuple(state.get) if state.exists else None
-    if old is not None and _rank(best) <= _rank(old):
-        return
-    state.update(best)
-    # Positions in a version: 1 useful, 4 business_id, 5 stars.
-    deltas = []
-    if old is not None and old[4] is not None:
-        deltas.append(_contribution(old[4], old[5], old[1], -1))
-    if best[4] is not None:
-        deltas.append(_contribution(best[4], best[5], best[1], 1))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=DELTA_SCHEMA.fieldNames())
-
-
-def delta_stream(reviews: DataFrame) -> DataFrame:
-    """Contribution changes per business as current versions change."""
-    rows = reviews.select("review_id", F.unix_micros("ingested_at").alias("ingested_us"), *ORDER[1:])
-    return rows.groupBy("review_id").applyInPandasWithState(
-        _current_version, DELTA_SCHEMA, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return versions.where("business_id is not null").select("business_id", F.lit(sign).cast("long").alias("reviews"), *total("stars"), *total("useful"))
 
 
-def _read_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Latest row per business: the newest snapshot plus later upserts."""
-    paths = []
-    for _, attempt in newest_attempts(base):
-        if fs.exists(f"{attempt}/snapshot"):
-            paths.append(f"{attempt}/snapshot")
-            break
-        paths.append(f"{attempt}/upserts")
-    if not paths:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return pick_version(spark.read.schema(TOTALS_SCHEMA).parquet(*paths), "business_id", ["batch"])
+def newer_versions(reviews: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The newest version of each review that is newer than the ``known`` one,
+    with the contribution that it replaces as ``old``."""
+    newest = pick_version(reviews.select("review_id", *ORDER), "review_id", ORDER)
+    if known is None:
+        return newest.withColumn("old", F.lit(None).cast("struct<business_id: string, stars: long, useful: long>"))
+    version = F.struct(*ORDER)
+    before = known.join(newest.select("review_id"), "review_id", "left_semi").select(
+        "review_id", version.alias("before"), F.struct("business_id", "stars", "useful").alias("old"))
+    return newest.join(before, "review_id", "left").where(F.col("before").isNull() | (version > F.col("before"))).drop("before")
 
 
-def apply_batch(spark: SparkSession, base: str, deltas: DataFrame, batch_id: int,
+def apply_batch(spark: SparkSession, base: str, reviews: DataFrame, batch_id: int,
                 snapshot_every: int = SNAPSHOT_EVERY) -> None:
-    """Add one batch of deltas to the keyed totals under ``base``."""
+    """Bring the keyed tables under ``base`` up to date with one batch of reviews."""
     if finished_attempt(base, batch_id) is not None:
         return
     attempt = new_attempt(base, batch_id)
-    summed = deltas.groupBy("business_id").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    current = _read_totals(spark, base)
-    touched = current.join(summed.select("business_id"), "business_id", "left_semi").drop("batch")
-    upserts = touched.unionByName(summed).groupBy("business_id").agg(
-        *[F.sum(m).cast("long").alias(m) for m in MEASURES]
-    ).withColumn("batch", F.lit(batch_id).cast("long"))
-    upserts.write.parquet(f"{attempt}/upserts")
-    if snapshot_every and (batch_id + 1) % snapshot_every == 0:
-        written = spark.read.schema(TOTALS_SCHEMA).parquet(f"{attempt}/upserts")
-        merged = current.join(written.select("business_id"), "business_id", "left_anti").unionByName(written)
-        merged.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{attempt}/snapshot")
+    number = F.lit(batch_id).cast("long").alias("batch")
+
+    def upsert(part: str, key: str, schema, current: DataFrame | None, rows: DataFrame) -> DataFrame:
+        rows.select("*", number).write.parquet(f"{attempt}/{part}")
+        written = spark.read.schema(schema).parquet(f"{attempt}/{part}")
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            kept = [] if current is None else [current.join(written.select(key), key, "left_anti")]
+            merged = reduce(DataFrame.unionByName, kept, written)
+            merged.withColumn("batch", number).write.parquet(f"{attempt}/{part}-snapshot")
+        return written
+
+    known = _read_keyed(spark, base, "versions", "review_id", VERSIONS_SCHEMA)
+    changed = upsert("versions", "review_id", VERSIONS_SCHEMA, known, newer_versions(reviews, known))
+    deltas = _contributions(changed, 1).unionByName(_contributions(changed.where("old is not null").select("old.*"), -1))
+    current = _read_keyed(spark, base, "totals", "business_id", TOTALS_SCHEMA)
+    if current is not None:
+        touched = current.join(deltas.select("business_id"), "business_id", "left_semi")
+        deltas = deltas.unionByName(touched.drop("batch"))
+    upsert("totals", "business_id", TOTALS_SCHEMA, current, deltas.groupBy("business_id").agg(*[F.sum(m).alias(m) for m in MEASURES]))
     finish(attempt)
 
 
 def totals_table(spark: SparkSession, base: str) -> DataFrame:
     """business_id, reviews, stars_sum, useful_sum as of the last committed batch."""
-    latest = _read_totals(spark, base)
+    latest = _read_keyed(spark, base, "totals", "business_id", TOTALS_SCHEMA)
+    if latest is None:
+        latest = spark.createDataFrame([], TOTALS_SCHEMA)
     return latest.where(F.col("reviews") > 0).select(
         "business_id", "reviews",
         F.when(F.col("stars_n") > 0, F.col("stars_sum")).alias("stars_sum"),
@@ -154,6 +123,6 @@ def start(reviews: DataFrame, base: str, checkpoint: str, available_now: bool =
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, base, batch, batch_id, snapshot_every)
 
-    writer = delta_stream(reviews).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = reviews.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

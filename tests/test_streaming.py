@@ -3,6 +3,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from revlens.operators.dedupe import current_reviews, first_arrivals
 from revlens.sources import ingest as batch_ingest
@@ -175,3 +176,15 @@ def test_daily_counts_take_files_in_any_order(spark, scratch):
     _run(daily.start, table_stream(spark, f"{scratch}/src", "review", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck")
     want = daily.daily_counts(spark.read.parquet(f"{scratch}/src/review.parquet"))
     assert _rows(daily.final_counts(spark, f"{scratch}/out", f"{scratch}/ck")) == _rows(want)
+
+
+@pytest.mark.parametrize("job", [totals])
+def test_no_call_for_each_key(spark, scratch, capfd, job):
+    # A Python call for every review or window takes hours on a large feed.
+    _write(f"{scratch}/src", "review", 0, FILES[0], REVIEW_SCHEMA)
+    q = job.start(table_stream(spark, f"{scratch}/src", "review"), f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    capfd.readouterr()
+    q.explain()
+    plan = capfd.readouterr().out
+    assert "Physical Plan" in plan and "FlatMapGroups" not in plan
