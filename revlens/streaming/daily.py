@@ -4,25 +4,23 @@ rows up to 48 hours late.
 Event time is the review's ``date`` when it is a valid
 'YYYY-MM-DD HH:MM:SS' (UTC). A row counts only when it arrived
 (``ingested_at``) at most 48 hours after its event time; rows without a
-valid date or business are dropped. Per (business_id, day) the state keeps
-each counted review's earliest arrival; the window is emitted once, when the
-watermark on ``ingested_at`` passes the end of the day plus 48 hours, since
-no row that could still count can arrive after that. The state lives in the
-checkpoint and survives restarts.
+valid date or business are dropped. Each batch adds its counted reviews, at
+their earliest arrival, to those of the windows (business_id, day) still open,
+and keeps them in the checkpoint folder. A window is emitted once, when the
+latest ``ingested_at`` less the allowed disorder passes the end of the day plus
+48 hours, since no row that could still count can arrive after that. A batch
+already committed is skipped when it runs again, so restarts never emit twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.functions.dates import timestamp_of_text
+from revlens.streaming.common import finish, finished_attempt, new_attempt, newest_attempts, read_committed
 
 LATE_HOURS = 48
 # How far files may arrive out of the order of their ``ingested_at``. Rows are
@@ -32,7 +30,9 @@ OUTPUT = T.StructType([
     T.StructField("business_id", T.StringType()), T.StructField("day", T.StringType()),
     T.StructField("reviews", T.LongType()), T.StructField("stars_sum", T.LongType()),
 ])
-STATE = "ids array<string>, arrived array<long>, stars array<long>"
+ARRIVALS = ("business_id string, day string, review_id string, first struct<arrived: long, order: long, stars: long>, "
+            "closes_ms long, last long")
+WINDOW = ["business_id", "day"]
 
 
 def counted_rows(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
@@ -54,88 +54,76 @@ def counted_rows(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     )
 
 
-def _summary(key, ids, stars) -> pd.DataFrame:
-    known = [s for s in stars if s is not None and not pd.isna(s)]
-    return pd.DataFrame({
-        "business_id": [key[0]], "day": [key[1]], "reviews": [len(ids)],
-        "stars_sum": [int(sum(known)) if known else None],
-    })
-
-
-def _order(arrival: tuple[int, int | None]) -> tuple[int, int]:
-    """Earliest arrivals first, of tied ones the highest stars."""
-    return arrival[0], 1 if arrival[1] is None else -arrival[1]
+def _first() -> Column:
+    """The earliest arrival, of tied ones the one with the highest stars."""
+    return F.struct("arrived", F.coalesce(-F.col("stars"), F.lit(1)).alias("order"), "stars")
 
 
-def _window_fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        ids, _, stars = state.get
-        state.remove()
-        yield _summary(key, list(ids), list(stars))
-        return
-    best: dict[str, tuple[int, object]] = {}
-    if state.exists:
-        ids, arrived, stars = state.get
-        best = {i: (a, s) for i, a, s in zip(ids, arrived, stars)}
-    closes = None
-    for pdf in batches:
-        closes = int(pdf["closes_ms"].iloc[0])
-        for rid, arr, st in zip(pdf["review_id"], pdf["arrived"], pdf["stars"]):
-            st = None if pd.isna(st) else int(st)
-            cand = (int(arr), st)
-            cur = best.get(rid)
-            if cur is None or _order(cand) < _order(cur):
-                best[rid] = cand
-    ids = sorted(best)
-    state.update((ids, [best[i][0] for i in ids], [best[i][1] for i in ids]))
-    if closes is not None:
-        state.setTimeoutTimestamp(closes)
-    return iter([])
-
-
-def daily_counts_stream(reviews: DataFrame, late_hours: int = LATE_HOURS, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
-    rows = counted_rows(reviews, late_hours).withWatermark("ingested_at", disorder)
-    return rows.groupBy("business_id", "day").applyInPandasWithState(
-        _window_fn, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+def _summed(firsts: DataFrame) -> DataFrame:
+    return firsts.groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("reviews"), F.sum("first.stars").alias("stars_sum"))
 
 
 def daily_counts(reviews: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """The same counts over a batch of rows."""
     rows = counted_rows(reviews, late_hours)
-    first = rows.groupBy("business_id", "day", "review_id").agg(
-        F.min(F.struct("arrived", F.coalesce(-F.col("stars"), F.lit(1)).alias("_k"), "stars")).alias("_f")
-    )
-    return first.groupBy("business_id", "day").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("_f.stars").alias("stars_sum")
-    )
+    return _summed(rows.groupBy(*WINDOW, "review_id").agg(F.min(_first()).alias("first")))
+
+
+def _open_arrivals(spark: SparkSession, checkpoint: str, before: int | None = None) -> tuple[DataFrame | None, int | None]:
+    """The counted reviews of the windows still open after the last batch (or
+    the one ahead of ``before``), and the time up to which windows are closed."""
+    for batch_id, attempt in newest_attempts(f"{checkpoint}/windows"):
+        if before is None or batch_id < before:
+            kept = spark.read.schema(ARRIVALS).parquet(f"{attempt}/arrivals")
+            closed = spark.read.schema("closed_ms long").parquet(f"{attempt}/clock").first()[0]
+            return kept if closed is None else kept.where(F.col("closes_ms") > closed), closed
+    return None, None
+
+
+def apply_batch(spark: SparkSession, output: str, checkpoint: str, reviews: DataFrame, batch_id: int,
+                disorder: str = ARRIVAL_DISORDER) -> None:
+    """Add one batch of reviews to the open windows and emit those that close."""
+    if finished_attempt(output, batch_id) is not None:
+        return
+    kept, closed = _open_arrivals(spark, checkpoint, batch_id)
+    rows = counted_rows(reviews).select(*WINDOW, "review_id", _first().alias("first"), "closes_ms", F.col("arrived").alias("last"))
+    if closed is not None:
+        rows = rows.where(F.col("closes_ms") > closed)
+    if kept is not None:
+        rows = rows.unionByName(kept)
+    state = new_attempt(f"{checkpoint}/windows", batch_id)
+    rows.groupBy(*WINDOW, "review_id").agg(
+        F.min("first").alias("first"), F.max("closes_ms").alias("closes_ms"), F.max("last").alias("last")).write.parquet(f"{state}/arrivals")
+    arrivals = spark.read.schema(ARRIVALS).parquet(f"{state}/arrivals")
+    passed = F.unix_millis(F.timestamp_micros(F.max("last")) - F.expr(f"INTERVAL {disorder}"))
+    arrivals.agg(F.greatest(passed, F.lit(closed).cast("long")).alias("closed_ms")).write.parquet(f"{state}/clock")
+    finish(state)
+
+    closed = spark.read.schema("closed_ms long").parquet(f"{state}/clock").first()[0]
+    attempt = new_attempt(output, batch_id)
+    _summed(arrivals.where(F.col("closes_ms") <= F.lit(closed).cast("long"))).write.parquet(f"{attempt}/counts")
+    finish(attempt)
 
 
 def start(reviews: DataFrame, output: str, checkpoint: str, available_now: bool = True,
           disorder: str = ARRIVAL_DISORDER) -> StreamingQuery:
-    writer = (
-        daily_counts_stream(reviews, disorder=disorder).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+    spark = reviews.sparkSession
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, output, checkpoint, batch, batch_id, disorder)
+
+    writer = reviews.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(output)
-
-
-def open_windows(spark, checkpoint: str) -> DataFrame:
-    """Windows still held in the query's state (not yet closed), read from
-    the checkpoint with Spark's state data source."""
-    state = spark.read.format("statestore").load(checkpoint)
-    stars = F.filter("value.groupState.stars", lambda x: x.isNotNull())
-    return state.select(
-        F.col("key.business_id").alias("business_id"),
-        F.col("key.day").alias("day"),
-        F.size("value.groupState.ids").cast("long").alias("reviews"),
-        F.when(F.size(stars) > 0, F.aggregate(stars, F.lit(0).cast("long"), lambda acc, x: acc + x)).alias("stars_sum"),
-    )
+    return writer.start()
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows not yet closed, as they stand after the last batch."""
+    kept, _ = _open_arrivals(spark, checkpoint)
+    return spark.createDataFrame([], OUTPUT) if kept is None else _summed(kept)
 
 
-def final_counts(spark, output: str, checkpoint: str) -> DataFrame:
+def final_counts(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
     """The table once the input is drained: windows the stream emitted plus
     the windows still open in its state."""
-    emitted = spark.read.schema(OUTPUT).parquet(output)
-    return emitted.unionByName(open_windows(spark, checkpoint))
+    return read_committed(spark, output, "counts", OUTPUT).unionByName(open_windows(spark, checkpoint))

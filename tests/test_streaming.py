@@ -178,7 +178,7 @@ def test_daily_counts_take_files_in_any_order(spark, scratch):
     assert _rows(daily.final_counts(spark, f"{scratch}/out", f"{scratch}/ck")) == _rows(want)
 
 
-@pytest.mark.parametrize("job", [dedupe, totals])
+@pytest.mark.parametrize("job", [daily, dedupe, totals])
 def test_no_call_for_each_key(spark, scratch, capfd, job):
     # A Python call for every review or window takes hours on a large feed.
     _write(f"{scratch}/src", "review", 0, FILES[0], REVIEW_SCHEMA)
