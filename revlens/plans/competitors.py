@@ -6,7 +6,8 @@ a business that holds enough others bounds how far its nearest competitors can
 be; only cells within that distance are searched. Where businesses are few the
 cells are large, so there is no greatest distance, and where they are many the
 cells are small: each business is compared with a bounded number of others,
-whatever the size of the table.
+whatever the size of the table. All tables in between grow with the businesses,
+so they are joined by sorting (``merge``) and none is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def open_businesses(business: DataFrame) -> DataFrame:
     place = business.select("business_id", "is_open", *(F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("latitude", "longitude")), "categories")
     one = pick_version(place, "business_id", ["is_open", "latitude", "longitude", "categories"]).where(
         "is_open = 1 and latitude between -90 and 90 and longitude between -180 and 180")
-    return one.select("business_id", "latitude", "longitude").join(business_categories(one), "business_id")
+    return one.select("business_id", "latitude", "longitude").join(business_categories(one).hint("merge"), "business_id")
 
 
 def nearest_competitors(business: DataFrame, k: int = 5) -> DataFrame:
@@ -71,18 +72,18 @@ def nearest_competitors(business: DataFrame, k: int = 5) -> DataFrame:
 
     # The smallest cell around a place with k businesses besides its own.
     crowded = known.groupBy(*cell).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > k) | (F.col("level") == 0))
-    own = known.select(*at, "x", "y", "z", *cell[1:]).distinct().join(crowded, cell).groupBy(*at, "x", "y", "z").agg(F.max("level").alias("level"))
+    own = known.select(*at, "x", "y", "z", *cell[1:]).distinct().join(crowded.hint("merge"), cell).groupBy(*at, "x", "y", "z").agg(F.max("level").alias("level"))
     own = own.withColumns({f"c{a}": _cell(F.col("level"), a) for a in "xyz"})
     # The others in that cell tell how far the nearest can be at most: within the
     # cell's diagonal, so no more than two cells away.
     there = known.select(*cell, *(F.col(a).alias(f"to_{a}") for a in "xyz"))
     apart = sum(((F.col(a) - F.col(f"to_{a}")) ** 2 for a in "xyz"), F.lit(0.0))
     by_distance = Window.partitionBy(*at).orderBy("apart")
-    reach = own.join(there, cell).select(*at, apart.alias("apart")).withColumn("nth", F.row_number().over(by_distance)).where(
+    reach = own.join(there.hint("merge"), cell).select(*at, apart.alias("apart")).withColumn("nth", F.row_number().over(by_distance)).where(
         F.col("nth") <= k + 1).groupBy(*at).agg(F.when(F.count(F.lit(1)) > k, F.max("apart")).otherwise(F.lit(9.0)).alias("reach"))
     steps = F.array(*(F.struct(*(F.lit(v).alias(f"d{a}") for a, v in zip("xyz", d, strict=True))) for d in product(range(-2, 3), repeat=3)))
     side = F.pow(F.lit(2.0), -F.col("level"))
-    around = own.join(reach, at).select("*", F.explode(steps).alias("step")).select(
+    around = own.join(reach.hint("merge"), at).select("*", F.explode(steps).alias("step")).select(
         *at, "x", "y", "z", "level", "reach", *((F.col(f"c{a}") + F.col(f"step.d{a}")).alias(f"c{a}") for a in "xyz"))
 
     def gap(a: str) -> Column:
@@ -95,14 +96,14 @@ def nearest_competitors(business: DataFrame, k: int = 5) -> DataFrame:
     near = F.pow(gap("x"), 2) + F.pow(gap("y"), 2) + F.pow(gap("z"), 2) <= F.col("reach") * 1.0001 + 1e-18
     asked = around.where(inside & near).select(*cell, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
 
-    candidates = asked.join(known.select(*cell, "business_id", "latitude", "longitude"), cell).select(
+    candidates = asked.join(known.select(*cell, "business_id", "latitude", "longitude").hint("merge"), cell).select(
         "category", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), F.col("business_id").alias("competitor_id"),
         distance_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")).alias("distance_km"))
     closest = Window.partitionBy(*at).orderBy("distance_km", "competitor_id")
     best = candidates.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= k + 1).drop("nth")
 
     # A competitor in several categories counts once.
-    pairs = listed.join(best, at).where("business_id != competitor_id").groupBy("business_id", "competitor_id").agg(
+    pairs = listed.join(best.hint("merge"), at).where("business_id != competitor_id").groupBy("business_id", "competitor_id").agg(
         F.min("distance_km").alias("distance_km"))
     order = Window.partitionBy("business_id").orderBy("distance_km", "competitor_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

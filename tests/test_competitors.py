@@ -52,3 +52,12 @@ def test_places_anywhere_and_crowded_ones_match_all_pairs(spark):
         if business in ("b150", "rare1"):
             assert [b for _, b in got] == [b for _, b in others]
     assert competitors.nearest_competitors(table.limit(0)).count() == 0
+
+
+def test_no_table_is_gathered_on_the_driver(spark, small, capfd):
+    found = jobs.nearest_competitors(spark, small)
+    found.collect()
+    capfd.readouterr()
+    found.explain()
+    plan = capfd.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
