@@ -67,22 +67,26 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     to 1. Iterates until the largest relative change falls below ``tol``.
 
     The dangling mass enters each round as a scalar subquery over the
-    previous ranks, not as a join.
+    previous ranks, not as a join. Rounds know vertices by number and keep a
+    vertex's links in one row, as ids would make up most of what a round moves.
     """
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = edges.join(degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
-    out = vertices.join(degree.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.col("deg").isNull().alias("dangling")
+    named = vertices.select(F.col("id").alias("name"), F.monotonically_increasing_id().alias("id")).checkpoint()
+    numbered = edges.join(named.select(F.col("name").alias("src"), F.col("id").alias("from")), "src").join(
+        named.select(F.col("name").alias("dst"), F.col("id").alias("to")), "dst")
+    links = numbered.groupBy(F.col("from").alias("src")).agg(F.collect_list("to").alias("dsts")).checkpoint()
+    out = named.join(links.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left").select(
+        "id", F.coalesce("dangling", F.lit(True)).alias("dangling")
     )
     ranks = out.select("id", "dangling", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("delta")).checkpoint()
     for i in range(1, max_iter + 1):
         dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (
             links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+            .select((F.col("rank") / F.size("dsts")).alias("part"), F.explode("dsts").alias("dst"))
+            .groupBy("dst").agg(F.sum("part").alias("c"))
         )
         nxt = ranks.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
             "id", "dangling", "rank",
@@ -96,4 +100,4 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
             break
     else:
         raise RuntimeError(f"ranks did not settle in {max_iter} rounds")
-    return ranks.select("id", "rank")
+    return ranks.join(named, "id").select(F.col("name").alias("id"), "rank")

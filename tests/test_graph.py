@@ -1,4 +1,5 @@
 import os
+import re
 
 import numpy as np
 import pytest
@@ -78,3 +79,14 @@ def test_pagerank_matches_dense_solution(spark, data_root, sf):
     assert abs(sum(got.values()) - 1) < 1e-9
     for u, i in index.items():
         assert abs(got[u] - r[i]) <= 1e-8 * r[i], u
+
+
+def test_rounds_know_vertices_by_number(spark, capfd):
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    ranks = graph.pagerank(vertices, edges)
+    assert {r["id"] for r in ranks.collect()} == {"a", "b", "c"}
+    capfd.readouterr()
+    ranks.explain()
+    # L marks a whole number.
+    assert re.search(r"\[id#\d+L,", capfd.readouterr().out)
