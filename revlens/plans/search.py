@@ -1,6 +1,7 @@
 """Full-text search over reviews with a stored inverted index.
 
-The index has one row per word and text. It is sorted by word over all tasks,
+The index has one row per word and text, which it knows by number: ids would
+take more room than the words. It is sorted by word over all tasks,
 so that even the most common word is spread, and a search reads only the parts
 of the files that can hold its words.
 """
@@ -40,10 +41,11 @@ def build_index(texts: DataFrame, path: str) -> None:
 
     counted = texts.where(F.col("text").isNotNull()).select("review_id", "text").mapInArrow(
         run, "review_id string, length long, words map<string, long>")
-    counted.write.parquet(f"{path}/texts")
+    counted.withColumn("number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{path}/texts")
     counted = texts.sparkSession.read.parquet(f"{path}/texts")
-    postings = counted.select("review_id", "length", F.explode("words").alias("word", "times"))
-    postings.repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id").write.parquet(f"{path}/postings")
+    postings = counted.select("number", "length", F.explode("words").alias("word", "times"))
+    postings.repartitionByRange("word", "number").sortWithinPartitions("word", "number").write.option(
+        "compression", "zstd").parquet(f"{path}/postings")
     counted.agg(F.count(F.lit(1)).alias("texts"), F.avg("length").alias("mean_length")).write.parquet(f"{path}/totals")
 
 
@@ -62,7 +64,10 @@ def search(spark: SparkSession, path: str, phrases: Sequence[str], k: int = 20)
     terms = spark.createDataFrame([(p, w, rarity[w]) for p, w in asked if w in rarity], "phrase string, word string, d long")
     weight = F.log1p((n - F.col("d") + 0.5) / (F.col("d") + 0.5))
     part = weight * 2.2 * F.col("times") / (F.col("times") + 0.3 + 0.9 * F.col("length") / F.lit(float(mean or 1)))
-    scored = hits.join(F.broadcast(terms), "word").groupBy("phrase", "review_id").agg(F.round(F.sum(part), 6).alias("score"))
+    scored = hits.join(F.broadcast(terms), "word").groupBy("phrase", "number").agg(F.round(F.sum(part), 6).alias("score"))
+    # Only texts that can be among the best, ties included, need their ids.
+    high = scored.withColumn("place", F.rank().over(Window.partitionBy("phrase").orderBy(F.desc("score")))).where(F.col("place") <= k)
+    scored = high.join(spark.read.parquet(f"{path}/texts").select("number", "review_id"), "number")
     best = Window.partitionBy("phrase").orderBy(F.desc("score"), "review_id")
     return scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).select("phrase", "rank", "review_id", "score")
 

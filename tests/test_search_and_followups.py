@@ -56,3 +56,12 @@ def test_followups_resume_and_forget(spark, scratch):
     # A tip more than a day late is forgotten only where the caller says so.
     assert run("all", followups.ANY_DISORDER) == [(1, "r1"), (2, "r1"), (2, "r2"), (20, "r3"), (20, "r4")]
     assert run("day", "1 day") == [(1, "r1"), (20, "r3"), (20, "r4")]
+
+
+def test_index_names_each_text_once(spark, scratch):
+    texts = spark.createDataFrame([(f"r{i:02d}", "same words here") for i in range(30, 0, -1)], "review_id string, text string")
+    search.build_index(texts, f"{scratch}/index")
+    assert "review_id" not in spark.read.parquet(f"{scratch}/index/postings").columns
+    # Equal scores are ranked by review_id, beyond the last place too.
+    found = search.search(spark, f"{scratch}/index", ["words"], 5).orderBy("rank").collect()
+    assert [r["review_id"] for r in found] == [f"r{i:02d}" for i in range(1, 6)]
