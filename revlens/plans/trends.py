@@ -50,6 +50,9 @@ def city_monthly_trend(business: DataFrame, review: DataFrame) -> DataFrame:
 
 
 PLACES = ((), ("state",), ("state", "city_key"))
+# Every row is counted at six levels, and a task keeps the members of all of them
+# in memory. With so many rows a task, that stays at a few hundred megabytes.
+ROWS_A_TASK = 200_000
 
 
 def review_totals_by_level(business: DataFrame, review: DataFrame) -> DataFrame:
@@ -78,8 +81,9 @@ def review_totals_by_level(business: DataFrame, review: DataFrame) -> DataFrame:
     def totals(rows: DataFrame, *more: str) -> DataFrame:
         columns = ["state", "city_key", *more, "year"]
         sets = [[*place, *more, *year] for place in PLACES for year in ((), ("year",))]
+        tasks = rows.count() // ROWS_A_TASK + 1
         # Per member first, so that a member is one row in each group.
-        members = rows.groupBy(*columns, "user_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "rated")))
+        members = rows.repartition(tasks, *columns, "user_id").groupBy(*columns, "user_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "rated")))
         found = members.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
             F.sum("n").alias("reviews"), F.count_distinct("user_id").alias("reviewers"),
             F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_stars"),

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -66,3 +67,19 @@ def test_category_sets_match_counting(spark):
     assert {k: (r["size"], r["businesses"]) for k, r in found.items()} == {k: v[:2] for k, v in expected.items()}
     for k, (_, _, share, lift) in expected.items():
         assert found[k]["share"] == share and found[k]["lift"] == pytest.approx(lift)
+
+
+def test_level_totals_use_more_tasks_for_more_reviews(spark, monkeypatch):
+    monkeypatch.setattr(trends, "ROWS_A_TASK", 100)
+    start = dt.datetime(2021, 1, 1)
+    business = spark.createDataFrame([("b", "B", "Town", "TS", 4.0, 1, 1, "Food, Bars")], (
+        "business_id string, name string, city string, state string, stars double, review_count long, is_open long, categories string"))
+    for n in (150, 950):
+        review = spark.createDataFrame([(f"r{i}", f"u{i}", "b", 4, 0, "x", "2021-01-01 00:00:00", start) for i in range(n)], (
+            "review_id string, user_id string, business_id string, stars long, useful long, text string, date string, ingested_at timestamp"))
+        found = trends.review_totals_by_level(business, review)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # Each review counts in two categories.
+        tasks = {int(k) for k in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)}
+        assert tasks == {n // 100 + 1, 2 * n // 100 + 1}
+        assert {(r["reviews"], r["reviewers"]) for r in found.collect()} == {(n, n)}
