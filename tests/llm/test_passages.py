@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 
@@ -102,3 +103,14 @@ def test_short_passages_edited_near_their_ends(spark, documents):
     rows = passages.similar_passages(documents(texts)).collect()
     assert reached(rows) == set(texts)
     assert all(r["end_word"] - r["start_word"] == 50 and r["similarity"] >= 0.8 for r in rows)
+
+
+def test_all_edited_copies_are_linked_to_each_other(spark, documents, monkeypatch):
+    # Invented words. Any two copies have 106 of 126 shingles in common (0.84).
+    original = [f"w{k}" for k in range(120)]
+    texts = {i: " ".join([*original[:k], f"edit{i}", *original[k + 1:]]) for i, k in enumerate(range(6, 114, 9))}
+    pairs = set(combinations(texts, 2))
+    for block in (1000, 3):
+        monkeypatch.setattr(passages, "_BLOCK", block)
+        rows = passages.similar_passages(documents(texts)).collect()
+        assert {tuple(sorted((r["doc_id"], r["other_doc_id"]))) for r in rows} == pairs
