@@ -114,3 +114,24 @@ def test_all_edited_copies_are_linked_to_each_other(spark, documents, monkeypatc
         monkeypatch.setattr(passages, "_BLOCK", block)
         rows = passages.similar_passages(documents(texts)).collect()
         assert {tuple(sorted((r["doc_id"], r["other_doc_id"]))) for r in rows} == pairs
+
+
+def test_holders_of_a_common_notice_are_chained(spark, documents, monkeypatch):
+    # Invented words. The documents have 60 words in common and nothing else.
+    rng = random.Random(5)
+
+    def some(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    notice = some(60)
+    texts = {i: " ".join([*some(70), *notice, *some(70)]) for i in range(40)}
+    for block, most in ((1000, 3), (15, 9)):
+        monkeypatch.setattr(passages, "_BLOCK", block)
+        rows = passages.similar_passages(documents(texts)).collect()
+        assert len(rows) < most * len(texts)
+        # The whole notice leads from each document to all others.
+        whole = [{r["doc_id"], r["other_doc_id"]} for r in rows if (r["start_word"], r["end_word"], r["similarity"]) == (70, 130, 1)]
+        group = {0}
+        for _ in texts:
+            group = group.union(*(pair for pair in whole if pair & group))
+        assert group == set(texts)
