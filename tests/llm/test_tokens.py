@@ -34,6 +34,18 @@ def test_words_give_the_ids_of_whole_texts(name):
             plain.encode(t, add_special_tokens=False).ids for t in part]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_new_words_rarely_need_the_whole_tokenizer(name, monkeypatch):
+    # Invented words. A dotted capital I becomes a letter and a mark in lower case.
+    words = ["".join(chr(97 + (k * p + p) % 26) for p in (3, 7, 11, 17)) + "abcdefghij"[k % 10] for k in range(200)]
+    text = "\n".join(words) + " in İzmir\nand İstanbul"
+    coder, whole = WordEncoder(tokenizer_json(name)), []
+    encode = coder._ids
+    monkeypatch.setattr(coder, "_ids", lambda part: whole.append(part) or encode(part))
+    assert coder.encode(pa.array([text], pa.large_string()))[0].tolist() == encode(text)
+    assert len(whole) <= 5
+
+
 def test_packed_sequences_hold_every_token_once(spark, documents):
     rng = random.Random(7)
     texts = dict(enumerate(ODD)) | {i: " ".join(rng.choices(["one", "two", "three."], k=rng.randrange(1, 900))) for i in range(20, 90)}
