@@ -1,9 +1,11 @@
 import random
+import time
 from itertools import combinations
 
 import pytest
 
 from revlens.llm import passages, suffixes
+from revlens.llm.stored import stored
 
 
 @pytest.fixture
@@ -135,3 +137,18 @@ def test_holders_of_a_common_notice_are_chained(spark, documents, monkeypatch):
         for _ in texts:
             group = group.union(*(pair for pair in whole if pair & group))
         assert group == set(texts)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = [files.apply(i).getName() for i in range(files.size())]
+        return {n for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 1000
