@@ -58,6 +58,20 @@ def test_followups_resume_and_forget(spark, scratch):
     assert run("day", "1 day") == [(1, "r1"), (20, "r3"), (20, "r4")]
 
 
+def test_reviews_wait_once(spark, scratch):
+    # Invented rows: one tip and five reviews of its member, and rows without a member or a date.
+    src = os.path.join(scratch, "src")
+    _write(src, "tip", 0, [{"business_id": "b", "user_id": u, "date": d} for u, d in (("u", "2021-03-06 12:00:00"), (None, "2021-03-06 12:00:00"), ("u", None))],
+           TIP_SCHEMA)
+    reviews = [_review(f"r{day:02d}", "b", 3, 0, "x", f"2021-03-{day:02d} 12:00:00", day) for day in (5, 6, 10, 13, 14)]
+    _write(src, "review", 0, [*reviews, reviews[0] | {"user_id": None}, reviews[0] | {"date": None}], REVIEW_SCHEMA)
+    query = followups.start(table_stream(spark, src, "tip"), table_stream(spark, src, "review"), f"{scratch}/out", f"{scratch}/state")
+    query.awaitTermination()
+    assert [r[3] for r in _rows(spark.read.parquet(f"{scratch}/out"))] == ["r06", "r10", "r13"]
+    waiting = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if o["operatorName"] == "symmetricHashJoin"]
+    assert max(waiting) == 2 + len(reviews)
+
+
 def test_index_names_each_text_once(spark, scratch):
     texts = spark.createDataFrame([(f"r{i:02d}", "same words here") for i in range(30, 0, -1)], "review_id string, text string")
     search.build_index(texts, f"{scratch}/index")
