@@ -49,9 +49,8 @@ def city_monthly_trend(business: DataFrame, review: DataFrame) -> DataFrame:
     )
 
 
-PLACES = ((), ("state",), ("state", "city_key"))
-# Every row is counted at six levels, and a task keeps the members of all of them
-# in memory. With so many rows a task, that stays at a few hundred megabytes.
+# A task sorts its members' rows and keeps the groups that they fall into in
+# memory. With so many rows a task, that stays at a few hundred megabytes.
 ROWS_A_TASK = 200_000
 
 
@@ -80,20 +79,32 @@ def review_totals_by_level(business: DataFrame, review: DataFrame) -> DataFrame:
 
     def totals(rows: DataFrame, *more: str) -> DataFrame:
         columns = ["state", "city_key", *more, "year"]
-        sets = [[*place, *more, *year] for place in PLACES for year in ((), ("year",))]
         tasks = rows.count() // ROWS_A_TASK + 1
-        # Per member first, so that a member is one row in each group.
-        members = rows.repartition(tasks, *columns, "user_id").groupBy(*columns, "user_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "rated")))
-        found = members.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
-            F.sum("n").alias("reviews"), F.count_distinct("user_id").alias("reviewers"),
-            F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_stars"),
-            F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns)).alias("level"))
+        # Per member first, so that one who writes very much is few rows when they meet in one task.
+        members = rows.groupBy(*columns, "user_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "rated")))
+        members = members.repartition(tasks, *more, "user_id")
+        firsts, groups = [], []
+        # Every level is a beginning of one of two sort orders.
+        for order, levels in ((("state", "city_key", "year"), (0, 1, 2)), (("year", "state", "city_key"), (1, 2, 3))):
+            before = f"before by {order[0]}"
+            members = members.withColumn(before, F.lag(F.struct(*order)).over(Window.partitionBy("user_id", *more).orderBy(*order)))
+            for kept in (order[:n] for n in levels):
+                level = "+".join(c for c in columns if c in (*more, *kept)) or "total"
+                # A member counts at the first of its rows in each group, so these counts add up.
+                first = F.col(before).isNull()
+                for c in kept:
+                    first |= ~F.col(c).eqNullSafe(F.col(before)[c])
+                firsts.append(F.count_if(F.col("user_id").isNotNull() & first).alias(f"new by {level}"))
+                groups.append(F.struct(F.lit(level).alias("level"), *(F.when(F.lit(c in (*more, *kept)), F.col(c)).alias(c) for c in columns),
+                                       F.col(f"new by {level}").alias("reviewers")))
+        finest = members.groupBy(*columns).agg(*(F.sum(c).alias(c) for c in ("n", "total", "rated")), *firsts)
+        found = finest.select(F.explode(F.array(*groups)).alias("group"), "n", "total", "rated").select("group.*", "n", "total", "rated")
         category = F.col("category") if more else F.lit(None).cast("string").alias("category")
-        return found.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
-                            "state", "city_key", category, "year", "reviews", "reviewers", "avg_stars")
+        return found.groupBy("level", *columns).agg(
+            F.sum("n").alias("reviews"), F.sum("reviewers").alias("reviewers"), F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_stars"),
+        ).select("level", "state", "city_key", category, "year", "reviews", "reviewers", "avg_stars")
 
-    # Without any review there is no total either.
-    return totals(placed).where("reviews > 0").unionByName(totals(in_category, "category"))
+    return totals(placed).unionByName(totals(in_category, "category"))
 
 
 def elite_member_activity(users: DataFrame, review: DataFrame, tip: DataFrame) -> DataFrame:
